@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job in this library expects.  AQE re-plans joins and
 # shuffle sizes at runtime (including broadcasting sides that turn out small
@@ -67,3 +67,16 @@ def new_run_id() -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Iterative jobs cut their lineage this way each round.  Unlike
+    ``checkpoint()``, the re-read table carries real file-size statistics, so
+    Catalyst's size estimates do not compound from round to round.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tables/{name}-{new_run_id()}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
