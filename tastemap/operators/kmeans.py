@@ -1,8 +1,8 @@
 """Euclidean k-means with a guaranteed converged assignment.
 
-MLlib's KMeans (k-means|| start, distributed Lloyd steps) does the heavy
-lifting.  Its stopping rule is a centre-movement tolerance, so the labels it
-returns need not be a fixed point.  A short polish follows: assign every
+MLlib's KMeans (k-means|| start, distributed Lloyd steps, at most
+``max_iter`` of them) does the heavy lifting.  Its stopping rule is a
+centre-movement tolerance, so the labels it returns need not be a fixed point.  A short polish follows: assign every
 point to its nearest mean (a column expression over k literal centres, so no
 join and no lineage growth), recompute the means with one aggregate, and
 repeat until no point moves.  Only the k centres travel to the driver.
@@ -80,20 +80,20 @@ def polish(points: DataFrame, cols: list[str], centres: list[list[float]]) -> li
 
 
 def fit_centres(points: DataFrame, cols: list[str], k: int, seed: int = 42,
-                max_iter: int = 300) -> list[list[float]]:
+                max_iter: int = 40) -> list[list[float]]:
     """Converged k-means centres (min(k, distinct points) of them)."""
     distinct = points.select(*cols).distinct().limit(k).count()
     k_eff = min(k, distinct)
     if k_eff == 0:
         return []
     laid_out = (points.select("id", *cols).repartition(FIT_PARTITIONS, "id")
-                .sortWithinPartitions("id"))
+                .sortWithinPartitions("id")).persist()
     vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(laid_out).persist()
     try:
         if k_eff == 1:
             centres = [[float(v) for v in vec.agg(*[F.avg(c) for c in cols]).collect()[0]]]
         else:
-            model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_v",
+            model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_v",
                            predictionCol="_p").fit(vec)
             centres = [[float(v) for v in c] for c in model.clusterCenters()]
             while len(centres) < k_eff:
@@ -101,6 +101,7 @@ def fit_centres(points: DataFrame, cols: list[str], k: int, seed: int = 42,
         return polish(laid_out, cols, centres)
     finally:
         vec.unpersist()
+        laid_out.unpersist()
 
 
 def renumber_by_least_id(labelled: DataFrame, col: str = "cluster") -> DataFrame:

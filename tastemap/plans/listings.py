@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import listings as L
+from tastemap.schemas import LISTING_COLUMNS
+from tastemap.session import new_run_id, output_dir
 from tastemap.sources import search as S
 from tastemap.sources.tables import read_table
 
@@ -88,3 +90,40 @@ def mark_zips_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = S.parse_search_responses(_responses(spark, data_dir))
     return L.mark_zips_complete(read_table(spark, data_dir, "zip_ledger"), parsed,
                                 S.search_page_plan(parsed))
+
+
+# -------------------------------------------------------------- listing ingest
+
+def run_listing_ingest(spark: SparkSession, existing: DataFrame, responses: DataFrame,
+                       ledger: DataFrame, store_dir: str) -> DataFrame:
+    """One resumable listing-ingest run.
+
+    Merges every business of every good response into the typed listing
+    table ``existing`` (deduplicated on the 21 content columns, least
+    provenance kept), writes the result as a new snapshot sorted by area and
+    offset under ``store_dir/listings``, writes the retry list, and only then
+    writes the updated area ledger.  A run stopped before the ledger is
+    written is simply run again: the snapshot is absorbed by the
+    deduplication, so a replay returns the same rows and ledger.
+    Returns the snapshot's rows.
+    """
+    run = new_run_id()
+    parsed = S.parse_search_responses(responses)
+    merged = L.dedup_listings(existing, S.flatten_listings(responses))
+    snapshot = f"{store_dir}/listings/run={run}"
+    (merged.repartitionByRange("api_search_zip", "api_search_offset")
+     .sortWithinPartitions("api_search_zip", "api_search_offset", "id")
+     .write.mode("overwrite").parquet(snapshot))
+    S.split_error_responses(responses).write.mode("overwrite").parquet(f"{store_dir}/retry/run={run}")
+    new_ledger = L.mark_zips_complete(ledger, parsed, S.search_page_plan(parsed))
+    new_ledger.write.mode("overwrite").parquet(f"{store_dir}/ledger/run={run}")
+    return spark.read.parquet(snapshot).select(*LISTING_COLUMNS)
+
+
+def ingest_listings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Resumable listing ingest over the folder's tables; outputs go to
+    ``store_dir`` (a new folder under the session's output folder when not
+    given) and the folder's own tables are only read."""
+    store = store_dir or f"{output_dir(spark)}/listing-ingest-{new_run_id()}"
+    return run_listing_ingest(spark, cast_listing_types(spark, data_dir), _responses(spark, data_dir),
+                              read_table(spark, data_dir, "zip_ledger"), store)
