@@ -22,7 +22,7 @@ from tastemap.operators import summary as SU
 from tastemap.operators import ward as WD
 from tastemap.plans.features import build_features
 from tastemap.plans.listings import one_listing_per_id
-from tastemap.session import new_run_id, output_dir
+from tastemap.session import materialize, new_run_id, output_dir
 from tastemap.sources.tables import csv_sink
 
 PCA_COLS = ["latitude_z", "longitude_z", "pc1_z", "pc2_z"]
@@ -86,7 +86,7 @@ def kmeans_silhouette_sweep(spark: SparkSession, data_dir: str, ks: range = rang
     parts = []
     for name, pts, cols in (("std", std_points(spark, data_dir), STD_COLS),
                             ("pca", pca_points(spark, data_dir), PCA_COLS)):
-        labelled = _labelled_for_ks(pts, cols, list(ks), seed).checkpoint()
+        labelled = materialize(_labelled_for_ks(pts, cols, list(ks), seed), "kmeans-sweep")
         sil = SI.silhouette_by_group(labelled, cols, [f"cluster_k{k}" for k in ks])
         ks_arr = F.array(*[F.lit(k) for k in ks])
         parts.append(sil.select(F.lit(name).alias("features"),
@@ -100,7 +100,7 @@ def kmeans_multi_k(spark: SparkSession, data_dir: str, ks: range = range(2, 9),
     """One label column per k = 2 .. 8 on the final features.  The silhouette
     of each k is written as a report table next to the job's outputs."""
     pts = pca_points(spark, data_dir)
-    labelled = _labelled_for_ks(pts, PCA_COLS, list(ks), seed).checkpoint()
+    labelled = materialize(_labelled_for_ks(pts, PCA_COLS, list(ks), seed), "kmeans-multi-k")
     sil = SI.silhouette_by_group(labelled, PCA_COLS, [f"cluster_k{k}" for k in ks])
     ks_arr = F.array(*[F.lit(k) for k in ks])
     report = sil.select(F.element_at(ks_arr, F.col("g") + 1).cast("int").alias("k"), "silhouette")
@@ -130,7 +130,8 @@ def dbscan_clusters(spark: SparkSession, data_dir: str, eps_km: float = FINAL_EP
 def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters, noise points and silhouette (noise as one more cluster) of the final density run."""
     pts = density_points(spark, data_dir)
-    labels = DN.dbscan(pts, DENSITY_COLS, DN.km_to_radius(FINAL_EPS_KM), FINAL_MIN_SAMPLES).persist()
+    labels = materialize(DN.dbscan(pts, DENSITY_COLS, DN.km_to_radius(FINAL_EPS_KM), FINAL_MIN_SAMPLES),
+                         "dbscan-labels")
     counts = labels.agg(
         F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).cast("bigint").alias("n_clusters"),
         F.count_if(F.col("cluster") == -1).cast("bigint").alias("n_noise"))
@@ -144,12 +145,12 @@ def dbscan_grid_search(spark: SparkSession, data_dir: str,
     """Every (radius, density) setting scored by silhouette; the first best marked."""
     pts = density_points(spark, data_dir)
     settings = [(DN.km_to_radius(e), m) for e in radii_km for m in min_samples]
-    labels = DN.dbscan_many(pts, DENSITY_COLS, settings).checkpoint()
+    labels = materialize(DN.dbscan_many(pts, DENSITY_COLS, settings), "dbscan-grid-labels")
     wide = labels.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("g", "cluster"))).alias("_l"))
     wide = wide.select("id", F.transform("_l", lambda s: s["cluster"]).alias("_labs"))
     label_cols = [f"_s{g}" for g in range(len(settings))]
-    pts_l = pts.join(wide, "id").select("id", *DENSITY_COLS,
-                                        *[F.col("_labs")[g].alias(c) for g, c in enumerate(label_cols)])
+    pts_l = materialize(pts.join(wide, "id").select(
+        "id", *DENSITY_COLS, *[F.col("_labs")[g].alias(c) for g, c in enumerate(label_cols)]), "dbscan-grid-points")
     sil = SI.silhouette_by_group(pts_l, DENSITY_COLS, label_cols)
     counts = labels.groupBy("g").agg(
         F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).cast("bigint").alias("n_clusters"),

@@ -15,7 +15,9 @@ from tastemap.schemas import FEATURE_COLUMNS
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location, popularity, stars and mean sentiment per independent business."""
     listings = one_listing_per_id(spark, data_dir)
-    return FE.build_features(drop_franchises(listings), listings, business_sentiment(spark, data_dir))
+    # Cached: every scaling, fit and summary reads it (one row per business).
+    return FE.build_features(drop_franchises(listings), listings,
+                             business_sentiment(spark, data_dir)).persist()
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,12 @@ def dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_listing_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One listing row per usable business id."""
-    return L.one_listing_per_id(dedup_listings(spark, data_dir))
+    """One listing row per usable business id.
+
+    Cached: later joins, filters and the feature table all read it, and it
+    has one row per business, not per review.
+    """
+    return L.one_listing_per_id(dedup_listings(spark, data_dir)).persist()
 
 
 def drop_corrupt_ids(spark: SparkSession, data_dir: str) -> DataFrame:
