@@ -9,7 +9,7 @@ it Arrow batches through ``mapInPandas``.  Rows are never dropped or repeated:
 NULL or empty texts get NULL label and score without reaching the model.
 
 The library ships an offline lexicon scorer so the jobs run without model
-weights.  It is a stand-in with the same output contract as a binary
+weights.  It is a stand-in with the same kind of output as a binary
 transformer classifier (``LABEL_1`` positive, confidence 0.5 to 1); it does
 not reproduce any transformer's predictions.
 """

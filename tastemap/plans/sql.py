@@ -71,6 +71,35 @@ PENDING_ZIPS_SQL = """
 SELECT zip, borough, neighborhood, population, status FROM zip_ledger WHERE status IS NULL
 """
 
+DROP_CORRUPT_IDS_SQL = """
+SELECT id, url FROM stored_listings WHERE id IS NOT NULL AND id <> '#NAME?'
+"""
+
+CAST_LISTING_TYPES_SQL = """
+WITH d AS (
+  SELECT *,
+    TRY_CAST(trim(review_count) AS DOUBLE) AS rc_d,
+    TRY_CAST(trim(api_search_zip) AS DOUBLE) AS z_d,
+    TRY_CAST(trim(api_search_offset) AS DOUBLE) AS o_d,
+    TRY_CAST(trim(rating) AS DOUBLE) AS r_d,
+    TRY_CAST(trim(latitude) AS DOUBLE) AS la_d,
+    TRY_CAST(trim(longitude) AS DOUBLE) AS lo_d
+  FROM stored_listings)
+SELECT id, alias, name, image_url, url,
+  CASE WHEN isfinite(rc_d) AND rc_d = floor(rc_d) AND rc_d BETWEEN -2147483648 AND 2147483647
+       THEN rc_d::INTEGER END AS review_count,
+  categories1, categories2, categories3,
+  CASE WHEN isfinite(r_d) THEN r_d END AS rating,
+  CASE WHEN isfinite(la_d) THEN la_d END AS latitude,
+  CASE WHEN isfinite(lo_d) THEN lo_d END AS longitude,
+  price, transactions1, transactions2, transactions3, address1, address2, address3, city, zip_code,
+  CASE WHEN isfinite(z_d) AND z_d = floor(z_d) AND z_d BETWEEN -2147483648 AND 2147483647
+       THEN z_d::INTEGER END AS api_search_zip,
+  CASE WHEN isfinite(o_d) AND o_d = floor(o_d) AND o_d BETWEEN -2147483648 AND 2147483647
+       THEN o_d::INTEGER END AS api_search_offset
+FROM d
+"""
+
 REFERENCE_SQL = {
     "label_counts": LABEL_COUNTS_SQL,
     "rating_label_crosstab": RATING_LABEL_CROSSTAB_SQL,
@@ -82,6 +111,8 @@ REFERENCE_SQL = {
     "reviews_with_label": REVIEWS_WITH_POSITIVE_LABEL_SQL,
     "long_text_audit": LONG_TEXT_AUDIT_SQL,
     "pending_zips": PENDING_ZIPS_SQL,
+    "drop_corrupt_ids": DROP_CORRUPT_IDS_SQL,
+    "cast_listing_types": CAST_LISTING_TYPES_SQL,
 }
 
 QUERIES = {
@@ -95,4 +126,6 @@ QUERIES = {
     "reviews_with_label": PS.reviews_with_label,
     "long_text_audit": PS.long_text_audit,
     "pending_zips": PL.pending_zips,
+    "drop_corrupt_ids": PL.drop_corrupt_ids,
+    "cast_listing_types": PL.cast_listing_types,
 }

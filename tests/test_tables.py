@@ -8,7 +8,7 @@ from tastemap.plans import sql as Q
 
 def _duck(data_dir):
     con = duckdb.connect()
-    for name in ("scored_reviews", "zip_ledger", "stored_reviews"):
+    for name in ("scored_reviews", "zip_ledger", "stored_reviews", "stored_listings"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 
