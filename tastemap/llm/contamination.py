@@ -16,15 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.tokens import (NOT_ALPHANUMERIC, gram_hashes, slices, sliding, within_text,
-                                 words_of)
+from tastemap.llm.tokens import (NOT_ALPHANUMERIC, bit_table, gram_hashes, in_table, slices,
+                                 sliding, within_text, words_of)
 
 WINDOW = 13
 SEED = 5
 #: A document is contaminated from one hit word in so many words on.
 WORDS_PER_HIT = 20
-#: Slots of the bit table: 2 MB, good for millions of benchmark windows.
-FILTER_SLOTS = 1 << 24
 
 _BLOCK = pa.list_(pa.struct([("fingerprint", pa.int64()), ("code", pa.int64()), ("start", pa.int32()),
                              ("length", pa.int32())]))
@@ -59,8 +57,7 @@ def _fingerprints(lengths: list[int] | None, window: int, seed: int, table: np.n
                 if lengths is None and length < window:
                     take &= (counts == length)[text[:len(take)]]
                 if table is not None:
-                    slot = (least & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)
-                    take &= (table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).view(bool)
+                    take &= in_table(table, least)
                 at = np.flatnonzero(take)
                 found.append((text[at], least[at].view(np.int64), codes[at].view(np.int64),
                               (at - words.first[text[at]]).astype(np.int32),
@@ -77,16 +74,6 @@ def _fingerprints(lengths: list[int] | None, window: int, seed: int, table: np.n
     return cut
 
 
-def _filter_table(windows: DataFrame) -> np.ndarray:
-    """Bit table of the fingerprints that occur; its size doesn't depend on their number."""
-    slot = F.pmod(F.col("fingerprint"), F.lit(FILTER_SLOTS))  # same low bits, signed or not
-    blocks = (windows.select(slot.alias("slot")).groupBy((F.col("slot") / 32).cast("int").alias("block"))
-              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).toPandas())
-    table = np.zeros(FILTER_SLOTS // 32, np.uint32)
-    table[blocks["block"].to_numpy(int)] = blocks["bits"].to_numpy(np.int64).astype(np.uint32)
-    return table.view(np.uint8)
-
-
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                            seed: int = SEED, words_per_hit: int = WORDS_PER_HIT) -> DataFrame:
     """How much of each document stands in benchmark items.
@@ -109,7 +96,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     lengths = sorted(r.length for r in items.select("length").distinct().collect())  # window of them at most
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = (docs.select(F.col("doc_id").alias("id"), "text")
-             .mapInArrow(_fingerprints(lengths, window, seed, _filter_table(items)),
+             .mapInArrow(_fingerprints(lengths, window, seed, bit_table(items, "fingerprint")),
                          f"id {kind}, n_words long, windows {_BLOCK_SQL}")
              .select(F.col("id").alias("doc_id"), "n_words", F.inline_outer("windows")))
     # Documents without candidates get a key of their own, so that they spread over all tasks.

@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 6 << 20
 
@@ -21,6 +23,9 @@ SLICE_BYTES = 6 << 20
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
+#: Slots of a bit table: 2 MB, selective for millions of values.
+TABLE_SLOTS = 1 << 24
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -142,3 +147,21 @@ def binary_array(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(
         pa.binary(), len(starts), [None, pa.py_buffer(bounds.astype(np.int32)),
                                    pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def bit_table(df: DataFrame, column: str) -> np.ndarray:
+    """Which hashes occur in a column, as a bit table whose size doesn't depend on their number.
+
+    ``in_table`` may take a few hashes too many, never one too few.
+    """
+    slot = F.pmod(F.col(column), F.lit(TABLE_SLOTS))
+    blocks = (df.select(slot.alias("slot")).groupBy((F.col("slot") / 32).cast("int").alias("block"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).toPandas())
+    table = np.zeros(TABLE_SLOTS // 32, np.uint32)
+    table[blocks["block"].to_numpy(int)] = blocks["bits"].to_numpy(np.int64).astype(np.uint32)
+    return table.view(np.uint8)
+
+
+def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes & np.uint64(TABLE_SLOTS - 1)).astype(np.int64)
+    return (table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).view(bool)
