@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.contamination import contaminated_documents
 from tastemap.llm.licenses import license_labels
+from tastemap.llm.mixing import mix_sources
+from tastemap.llm.near_duplicates import near_duplicate_groups
+from tastemap.llm.personal_data import KINDS, find_personal_data
+from tastemap.llm.quality_classifier import score_quality, train_quality
 from tastemap.llm.quality_rules import judge_quality
 from tastemap.llm.substrings import remove_repeated_spans
+from tastemap.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
+from tastemap.llm.url_reputation import host_and_path, judge_urls, junk_page
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +50,46 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.col("n_exact").alias("n_base"), "first_word", "last_word",
                         F.array_join("exact_labels", ",").alias("base_labels"),
                         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes from every document."""
+    return mix_sources(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that every document is good text, learnt without labels."""
+    docs = _table(spark, data_dir, "documents")
+    return score_quality(docs, train_quality(docs))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of personal data in every document."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+                        F.sha2(places("plain"), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url; junk pages count against their host."""
+    pages = _table(spark, data_dir, "pages")
+    outcomes = pages.select(host_and_path(F.col("url"))[0].alias("host"), junk_page(F.col("html")).alias("bad"))
+    return judge_urls(pages, outcomes)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that every document is toxic.  A third of the ids is held out of training."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_toxicity(labelled_sample(docs, labels.where(~held_out)))
+    return score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))

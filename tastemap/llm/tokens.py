@@ -35,10 +35,16 @@ _HALF = np.uint64(32)
 
 @dataclass
 class Words:
-    """Hashes of all words; those of text i are ``hashes[first[i]:first[i + 1]]``."""
+    """Hashes of all words; those of text i are ``hashes[first[i]:first[i + 1]]``.
+
+    Word j is ``distinct[codes[j]]``, of hash ``distinct_hashes[codes[j]]``.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    codes: np.ndarray
+    distinct: np.ndarray
+    distinct_hashes: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -67,7 +73,8 @@ def words_of(texts: pa.Array, between: np.ndarray, lower: bool) -> Words:
     data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
     if not len(data):
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.int32),
+                     np.empty(0, object), np.empty(0, np.uint64))
     inside = ~between[data]
     begin, end = inside.copy(), inside.copy()
     begin[1:] &= ~inside[:-1]
@@ -85,9 +92,9 @@ def words_of(texts: pa.Array, between: np.ndarray, lower: bool) -> Words:
     words = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(kept)])
     coded = words.dictionary_encode()
-    distinct = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    return Words(distinct[coded.indices.to_numpy()] if len(starts) else np.empty(0, np.uint64),
-                 np.searchsorted(starts, offsets))
+    distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+    hashes = pd.util.hash_array(distinct, categorize=False) if len(distinct) else np.empty(0, np.uint64)
+    return Words(hashes[codes], np.searchsorted(starts, offsets), codes, distinct, hashes)
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
