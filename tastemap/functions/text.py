@@ -94,8 +94,3 @@ def clean_text(text: Column) -> Column:
     """The whole cleaner; NULL text gives NULL."""
     t = expand_contractions(strip_digits_and_phrase(strip_entities(text)))
     return F.array_join(remove_stop_words(tokenize_lower(t)), " ")
-
-
-def truncate_text(text: Column, n: int = 512) -> Column:
-    """The first ``n`` characters (not tokens)."""
-    return F.substring(text, 1, n)

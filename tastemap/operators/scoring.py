@@ -16,10 +16,12 @@ not reproduce any transformer's predictions.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,13 +132,14 @@ def lexicon_columns(text: Column) -> tuple[Column, Column]:
 
 # ------------------------------------------------------------ batch inference
 
-_LOADED: dict[object, Scorer] = {}
+_LOADED: dict[str, Scorer] = {}
 
 
-def _model(factory: ScorerFactory) -> Scorer:
-    """The factory's model, loaded once per Python worker process."""
-    key = getattr(factory, "__qualname__", None) or id(factory)
-    key = (getattr(factory, "__module__", ""), key)
+def _model(key: str, factory: ScorerFactory) -> Scorer:
+    """The factory's model, loaded once per Python worker process.
+
+    ``key`` is a hash of the pickled factory: two lambdas share a name, but not this.
+    """
     model = _LOADED.get(key)
     if model is None:
         model = factory()
@@ -157,8 +160,10 @@ def classify_text(df: DataFrame, text_col: str, scorer: ScorerFactory = lexicon_
         T.StructField(label_col, T.StringType(), True),
         T.StructField(score_col, T.DoubleType(), True)])
 
+    key = hashlib.sha256(cloudpickle.dumps(scorer)).hexdigest()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _model(scorer)
+        model = _model(key, scorer)
         for pdf in batches:
             texts = pdf[text_col]
             usable = texts.notna() & (texts.astype("string").str.len() > 0)

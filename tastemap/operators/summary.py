@@ -121,7 +121,3 @@ def cluster_profile(result: DataFrame) -> DataFrame:
     band = cluster_price_band(result).select("cluster", "price")
     return tops.join(band, "cluster", "left").select(
         "cluster", "category1", "category2", "category3", "price")
-
-
-def stacked(*dfs: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, dfs)

@@ -36,18 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Iterative operators cut their lineage there with ``DataFrame.checkpoint``
     and jobs write their intermediate tables under it.  The folder must be on
-    storage every executor can reach, so it is never guessed: the setting has
-    to be present on the session.
+    storage every executor can reach.  Where the setting is missing, a folder in
+    the warehouse is used, which executors share too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared folder "
-            "for checkpoints (set it on the session or cluster)")
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import schemas
+from tastemap.functions.json import is_strict_json
 from tastemap.functions.numbers import text_to_double, text_to_whole_int
 
 PAGE_SIZE = 50          # listings per search call
@@ -22,7 +23,7 @@ def _decoded(responses: DataFrame) -> DataFrame:
     """Adds ``_is_object`` and ``_b`` (the parsed body) to the responses."""
     body = F.col("body")
     return (responses
-            .withColumn("_is_object", F.json_object_keys(body).isNotNull())
+            .withColumn("_is_object", is_strict_json(body, "map<string, string>"))
             .withColumn("_b", F.from_json(body, schemas.SEARCH_BODY)))
 
 

@@ -29,11 +29,14 @@ from tastemap.sources import search as S
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  files_per_batch: int = 1) -> DataFrame:
-    """A file stream over one table of the folder, with its declared schema."""
+    """A stream over one table of the folder, with its declared schema.
+
+    The table is one file, or a folder to which files are added.  The path is given
+    as a pattern because Spark takes a plain one for a folder of partitions.
+    """
     return (spark.readStream.schema(schemas.TABLES[name])
-            .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+            .parquet(f"{data_dir}/{name}.parque[t]"))
 
 
 def _epochs(spark: SparkSession, path: str) -> list[str]:
