@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.llm.columns import join_side
 from tastemap.llm.contamination import contaminated_documents
 from tastemap.llm.mixing import mixed_documents
 from tastemap.llm.near_duplicates import near_duplicate_groups
@@ -25,15 +26,20 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    kept = near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    groups = near_duplicate_groups(docs).groupBy(F.col("doc_id").alias("known_id")).agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    known = docs["doc_id"].eqNullSafe(F.col("known_id"))
+    found = join_side(groups.where(~F.col("known_id").eqNullSafe(F.col("component_id")) | (F.col("n") > 1)))
+    repeated = found.where(F.col("known_id").eqNullSafe(F.col("component_id")))
+    return docs.join(found, known, "left_anti").unionByName(
+        docs.join(repeated, known, "left_semi").dropDuplicates(["doc_id"]))  # rows that share an id
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = contaminated_documents(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("found_id"))
+    found = join_side(contaminated_documents(docs, benchmark).where("contaminated")
+                      .select(F.col("doc_id").alias("found_id")))
     return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
 
 

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemap.session import materialize
+
+#: Rows of ids and numbers that may be sent to every executor: some tens of MB.
+MAX_BROADCAST_ROWS = 1 << 20
+
 #: Words are what stands between these characters (Java pattern).
 WHITE_SPACE = r"[ \t-\r]+"
 NOT_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -30,3 +35,13 @@ def with_values(df: DataFrame, **values: Column) -> DataFrame:
     """
     row = F.struct(*[column.alias(name) for name, column in values.items()])
     return df.select("*", F.inline(F.array(row)))
+
+
+def join_side(df: DataFrame) -> DataFrame:
+    """Write a table of ids and numbers, to be joined with long texts.
+
+    Up to MAX_BROADCAST_ROWS rows go to every executor, so that the texts stay where
+    they are; a longer table is joined by a shuffle.
+    """
+    table = materialize(df, "join-side")
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.columns import words
+from tastemap.llm.columns import join_side, words
 from tastemap.session import shared_dir
 
 #: Weights of the sources in code point order, repeating.
@@ -120,8 +120,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                     max_repeat: float = MAX_REPEAT) -> DataFrame:
     """The mix itself: each document as often as ``mix_sources`` takes it.  Rows that
     share a doc_id are taken equally often."""
-    copies = (mix_sources(docs, weights, max_repeat).groupBy(F.col("doc_id").alias("taken_id"))
-              .agg(F.max("copies").cast("int").alias("taken_copies")).where("taken_copies > 0"))
+    copies = join_side(mix_sources(docs, weights, max_repeat).groupBy(F.col("doc_id").alias("taken_id"))
+                       .agg(F.max("copies").cast("int").alias("taken_copies")).where("taken_copies > 0"))
     return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
             .withColumn("taken_copies", F.explode(F.array_repeat(F.lit(1), F.col("taken_copies"))))
             .select(*[docs[c] for c in docs.columns]))
