@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.columns import ascii_lower, with_values
+from tastemap.session import materialize
 
 
 @dataclass(frozen=True)
@@ -81,8 +82,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     two = F.concat_ws(".", F.slice(dotted, F.greatest(F.size(dotted) - 1, F.lit(1)), 2))
     suffix = F.when(two.isin(*LONG_SUFFIXES), two).otherwise(F.element_at(dotted, -1))
     parts = F.size(F.split("suffix", r"\.")) + 1
-    hosts = (outcomes.where(F.col("bad").isNotNull()).groupBy("host")
-             .agg(F.count("*").alias("n"), F.count_if("bad").alias("bad"))
+    counts = outcomes.where(F.col("bad").isNotNull()).groupBy("host").agg(
+        F.count("*").alias("n"), F.count_if("bad").alias("bad"))
+    hosts = (materialize(counts, "host-outcomes")  # every level below reads it
              .withColumn("suffix", suffix)
              .withColumn("domain", F.concat_ws(".", F.slice(dotted, F.greatest(F.size(dotted) - parts + 1, F.lit(1)),
                                                             parts))).withColumn("all", F.lit(0)))
