@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tastemap.session import materialize
 
-MAX_ROUNDS = 200
-
 
 def _norm(edges: DataFrame) -> DataFrame:
     """Both directions, no self loops, no repeats."""
@@ -48,15 +46,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes without edges are their own component and are not listed.
     """
     e = materialize(_norm(edges), "cc-edges")
-    for _ in range(MAX_ROUNDS):
+    while True:
         e = materialize(_small_star(_large_star(e)), "cc-edges")
         # Stars: no node is both the smaller end of one edge and the larger end of another.
         centres = e.where(F.col("v") < F.col("u")).select("g", F.col("v").alias("n")).distinct()
         leaves = e.where(F.col("v") < F.col("u")).select("g", F.col("u").alias("n")).distinct()
         if centres.join(leaves, ["g", "n"], "left_semi").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     stars = e.where(F.col("v") < F.col("u")).select("g", F.col("u").alias("node"),
                                                     F.col("v").alias("component"))
     roots = stars.select("g", F.col("component").alias("node"), "component").distinct()

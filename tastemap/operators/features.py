@@ -104,6 +104,8 @@ def principal_axes(features: DataFrame, cols: list[str]) -> tuple[np.ndarray, np
     aggs += [F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}")
              for i in range(d) for j in range(i, d)]
     row = _one_row(features, *aggs)
+    if row["m0"] is None:  # no rows
+        return np.zeros(d), np.eye(d)
     means = np.array([row[f"m{i}"] for i in range(d)], dtype=float)
     cov = np.zeros((d, d))
     for i in range(d):

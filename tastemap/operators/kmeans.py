@@ -9,14 +9,15 @@ repeat until no point moves.  Only the k centres travel to the driver.
 A cluster that empties is re-seeded with the point farthest from its centre,
 so exactly min(k, distinct points) clusters end up non-empty.
 
-For repeatable results the points are hash-partitioned on the id into a
-fixed number of partitions and sorted inside them before the fit, since
-MLlib's seeded start depends on partition contents and order.
+For repeatable results the points are hash-partitioned on the id into the
+session's number of shuffle partitions and sorted inside them before the fit,
+since MLlib's seeded start depends on partition contents and order.
 Clusters are numbered 0, 1, ... by their least member id.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
@@ -24,8 +25,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FIT_PARTITIONS = 8
-MAX_POLISH = 500
+from tastemap.session import shuffle_partitions
+
+#: The polish ends after so many steps in a row that do not lower the cost.
+MAX_STALLED = 5
 
 
 def _sq_dist(cols: list[str], centre: list[float]) -> Column:
@@ -40,10 +43,16 @@ def assign(points: DataFrame, cols: list[str], centres: list[list[float]],
     return points.withColumn(out, (F.array_position(d, F.array_min(d)) - 1).cast("int"))
 
 
-def _means(labelled: DataFrame, cols: list[str], k: int) -> list[list[float] | None]:
-    rows = labelled.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
+def _step(labelled: DataFrame, cols: list[str], centres: list[list[float]],
+          compare: bool) -> tuple[list[list[float] | None], int, float]:
+    """The mean of each cluster, the points that left cluster ``_old`` and the sum of
+    squared distances to ``centres``, in one pass."""
+    moved = F.count_if(F.col("_old") != F.col("cluster")) if compare else F.lit(0)
+    nearest = F.array_min(F.array(*[_sq_dist(cols, c) for c in centres]))
+    rows = labelled.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols], moved.alias("_moved"),
+                                           F.sum(nearest).alias("_cost")).collect()
     got = {r["cluster"]: [float(r[c]) for c in cols] for r in rows}
-    return [got.get(j) for j in range(k)]
+    return [got.get(j) for j in range(len(centres))], sum(r["_moved"] for r in rows), sum(r["_cost"] for r in rows)
 
 
 def _farthest(labelled: DataFrame, cols: list[str], centres: list[list[float]],
@@ -59,34 +68,35 @@ def _farthest(labelled: DataFrame, cols: list[str], centres: list[list[float]],
 def polish(points: DataFrame, cols: list[str], centres: list[list[float]]) -> list[list[float]]:
     """Lloyd steps from ``centres`` until the assignment is a fixed point;
     returns the final means."""
-    k = len(centres)
-    for _ in range(MAX_POLISH):
+    before, lowest, stalled = None, math.inf, 0
+    while True:
         labelled = assign(points, cols, centres)
-        means = _means(labelled, cols, k)
+        if before:
+            labelled = assign(labelled, cols, before, "_old")
+        means, moved, cost = _step(labelled, cols, centres, before is not None)
+        # Each step lowers the cost, but for rounding errors between points that lie equally near.
+        lowest, stalled = min(lowest, cost), 0 if cost < lowest else stalled + 1
+        if before and (moved == 0 or stalled > MAX_STALLED):
+            return centres
+        before = centres
         empty = [j for j, m in enumerate(means) if m is None]
         if empty:
             filled = [m for m in means if m is not None]
             for j in empty:
                 means[j] = _farthest(labelled, cols, centres, filled)
                 filled.append(means[j])
-            centres = means
-            continue
-        check = assign(labelled.withColumnRenamed("cluster", "_old"), cols, means, "_new")
-        moved = check.where(F.col("_old") != F.col("_new")).limit(1).count()
+            before = None
         centres = means
-        if moved == 0:
-            return centres
-    raise RuntimeError("k-means did not converge")
 
 
 def fit_centres(points: DataFrame, cols: list[str], k: int, seed: int = 42,
-                max_iter: int = 40) -> list[list[float]]:
+                max_iter: int = 300) -> list[list[float]]:
     """Converged k-means centres (min(k, distinct points) of them)."""
     distinct = points.select(*cols).distinct().limit(k).count()
     k_eff = min(k, distinct)
     if k_eff == 0:
         return []
-    laid_out = (points.select("id", *cols).repartition(FIT_PARTITIONS, "id")
+    laid_out = (points.select("id", *cols).repartition(shuffle_partitions(points.sparkSession), "id")
                 .sortWithinPartitions("id")).persist()
     vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(laid_out).persist()
     try:
@@ -107,17 +117,26 @@ def fit_centres(points: DataFrame, cols: list[str], k: int, seed: int = 42,
 def renumber_by_least_id(labelled: DataFrame, col: str = "cluster") -> DataFrame:
     """Relabel clusters 0, 1, ... in order of their least member id."""
     firsts = labelled.groupBy(col).agg(F.min("id").alias("_first")).collect()
+    if not firsts:
+        return labelled
     order = sorted(firsts, key=lambda r: r["_first"])
     mapping = F.create_map(*[x for i, r in enumerate(order) for x in (F.lit(r[col]), F.lit(i))])
     return labelled.withColumn(col, mapping[F.col(col)].cast("int"))
 
 
+def with_clusters(points: DataFrame, cols: list[str], k: int = 7, seed: int = 42,
+                  out: str = "cluster") -> DataFrame:
+    """``points`` with a column of converged k-means labels, numbered by least member id."""
+    centres = fit_centres(points, cols, k, seed)
+    if not centres:  # no points
+        return points.withColumn(out, F.lit(0))
+    return renumber_by_least_id(assign(points, cols, centres, out), out)
+
+
 def kmeans(points: DataFrame, cols: list[str], k: int = 7, seed: int = 42,
            out: str = "cluster") -> DataFrame:
     """id and ``out``: converged k-means labels numbered by least member id."""
-    centres = fit_centres(points, cols, k, seed)
-    labelled = assign(points.select("id", *cols), cols, centres, out)
-    return renumber_by_least_id(labelled.select("id", out), out)
+    return with_clusters(points.select("id", *cols), cols, k, seed, out).select("id", out)
 
 
 def inertia(points: DataFrame, cols: list[str], centres: list[list[float]]) -> float:

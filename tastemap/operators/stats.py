@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemap.session import group_side
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -75,6 +76,7 @@ def score_histogram(scored: DataFrame, bins: int = 30, label_col: str = "labels"
                       F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo0"),
                       F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi0"))
               .withColumn("w", (F.col("hi0") - F.col("lo0")) / F.lit(bins)))
+    bounds = group_side(bounds, "histogram-bounds")
 
     def lo(b):
         return F.col("lo0") + (b - 1) * F.col("w")
@@ -132,6 +134,7 @@ def _exact_quantiles(long: DataFrame, group: str, probs: list[float],
                         .otherwise(F.get(F.col("_e"), F.col("s.li"))).alias("lo"),
                         F.when(small | (F.col("s.hi_i") < 0), F.lit(None))
                         .otherwise(F.get(F.col("_e"), F.col("s.hi_i"))).alias("hi")))
+    brackets = group_side(brackets, "quantile-brackets")
     joined = long.join(brackets, group)
     inside = ((F.col("lo").isNull() | (F.col("x") >= F.col("lo")))
               & (F.col("hi").isNull() | (F.col("x") <= F.col("hi"))))
@@ -165,11 +168,12 @@ def _long(features: DataFrame, cols: list[str]) -> DataFrame:
 def table_profile(features: DataFrame, cols: list[str], exact: bool = True,
                   accuracy: int = 10000) -> DataFrame:
     """Per column: n, mean, sample std (NULL when n < 2), min, quartiles, max.
+    A column without values has n = 0 and NULL for the rest.
 
     ``exact`` interpolates quartiles from a distributed sort; otherwise a
     mergeable sketch with rank error about 1 / ``accuracy`` of n is used.
     """
-    long = _long(features, cols).persist()
+    long = _long(features, cols)
     moments = long.groupBy("column").agg(
         F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
         F.min("x").alias("min"), F.max("x").alias("max"))
@@ -182,8 +186,9 @@ def table_profile(features: DataFrame, cols: list[str], exact: bool = True,
             F.percentile_approx("x", F.array(*[F.lit(p) for p in QUARTILES]), accuracy).alias("qa"))
         qs = qs.select("column", *[F.col("qa")[i].alias(f"q{int(p * 100)}")
                                    for i, p in enumerate(QUARTILES)])
-    return moments.join(qs, "column", "left").select(
-        "column", F.col("n").cast("bigint"), "mean", "std", "min", "q25", "q50", "q75", "max")
+    names = features.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(moments, "column", "left").join(qs, "column", "left").select(
+        "column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def score_stats_by_label(signed: DataFrame) -> DataFrame:

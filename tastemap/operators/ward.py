@@ -31,7 +31,6 @@ from tastemap.operators.blocks import all_pair_blocks, cogroup_pairs, row_chunks
 from tastemap.operators.ranking import dense_ids, global_rank
 from tastemap.session import materialize, shared_dir
 
-MAX_ROUNDS = 10_000
 
 
 def _nn_kernel(cols: list[str]):
@@ -87,9 +86,9 @@ def ward_merges(nodes: DataFrame, cols: list[str]) -> tuple[DataFrame, int]:
     live = materialize(live, "ward-live")
     merges = []
     n_live = n
-    for rnd in range(1, MAX_ROUNDS):
-        if n_live <= 1:
-            break
+    rnd = 0
+    while n_live > 1:
+        rnd += 1
         nn = _nearest(live, cols, n_live)
         pairs = (nn.alias("a").join(nn.alias("b"), (F.col("a.nn") == F.col("b.key"))
                                     & (F.col("b.nn") == F.col("a.key")))
@@ -111,8 +110,6 @@ def ward_merges(nodes: DataFrame, cols: list[str]) -> tuple[DataFrame, int]:
         live = materialize(live.join(done, "key", "left_anti")
                            .unionByName(merged.select("key", "leaf", "size", *cols)), "ward-live")
         n_live = live.count()
-    else:
-        raise RuntimeError("Ward linkage did not finish")
     spark = nodes.sparkSession
     if not merges:
         return spark.createDataFrame([], "node bigint, left bigint, right bigint, height double, size bigint"), n
@@ -157,7 +154,7 @@ def _top_ancestor(merges: DataFrame, n: int, n_keep: int | None = None,
     parent = (kept.select(F.col("left").alias("child"), F.col("node").alias("parent"))
               .unionByName(kept.select(F.col("right").alias("child"), F.col("node").alias("parent"))))
     parent = materialize(parent, "ward-parent")
-    for _ in range(64):
+    while True:
         hop = (parent.alias("p").join(parent.alias("q"), F.col("p.parent") == F.col("q.child"), "left")
                .select(F.col("p.child").alias("child"),
                        F.coalesce(F.col("q.parent"), F.col("p.parent")).alias("parent")))
@@ -166,7 +163,6 @@ def _top_ancestor(merges: DataFrame, n: int, n_keep: int | None = None,
         parent = hop
         if changed == 0:
             return parent
-    raise RuntimeError("ancestor search did not converge")
 
 
 def cut_tree(leaves: DataFrame, merges: DataFrame, n: int, k: int | None = None,

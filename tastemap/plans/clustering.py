@@ -75,8 +75,7 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(1, 20),
 def _labelled_for_ks(pts: DataFrame, cols: list[str], ks: list[int], seed: int) -> DataFrame:
     out = pts.select("id", *cols)
     for k in ks:
-        lab = KM.kmeans(pts, cols, k, seed, out=f"cluster_k{k}")
-        out = out.join(lab, "id")
+        out = KM.with_clusters(out, cols, k, seed, out=f"cluster_k{k}")
     return out
 
 

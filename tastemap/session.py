@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that every job in this library expects.  AQE re-plans joins and
 # shuffle sizes at runtime (including broadcasting sides that turn out small
@@ -58,14 +60,21 @@ def output_dir(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
-    """A unique name for one job run, used for snapshot folders."""
-    return uuid.uuid4().hex[:16]
+    """A unique name for one job run, used for snapshot folders.  Later runs sort last."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def write_output(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's result to a new folder of the output folder; returns the written table."""
+    path = f"{output_dir(df.sparkSession)}/{name}-{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -77,3 +86,17 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = f"{shared_dir(spark)}/tables/{name}-{new_run_id()}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+#: Rows of a table with one row a group that may be sent to every executor.
+MAX_GROUPS = 1 << 16
+
+
+def group_side(groups: DataFrame, name: str = "groups") -> DataFrame:
+    """Write a table with one row a group, to be joined with the rows of the groups.
+
+    Up to MAX_GROUPS groups go to every executor, so that a few groups with very many
+    rows need no shuffle; more groups are joined by a shuffle.
+    """
+    table = materialize(groups, name)
+    return F.broadcast(table) if table.count() <= MAX_GROUPS else table

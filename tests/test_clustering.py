@@ -7,6 +7,7 @@ from tastemap.operators import features as FE
 from tastemap.operators import kmeans as KM
 from tastemap.operators import silhouette as SI
 from tastemap.operators import ward as WD
+from tastemap.operators.blocks import grid_pair_blocks
 
 
 def _points(spark, xs):
@@ -142,3 +143,30 @@ def test_standard_scale_example(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 3.0)], "id string, v double")
     got = [r.v_z for r in FE.standard_scale(df, ["v"]).orderBy("id").collect()]
     assert got == pytest.approx([-1.224745, 0.0, 1.224745], abs=1e-6)
+
+
+def test_density_and_neighbours_with_many_points_at_one_place(spark):
+    rng = np.random.default_rng(11)
+    x = np.vstack([rng.uniform(0, 20, (120, 2)), np.repeat([[5.0, 5.0]], 60, axis=0), rng.normal(9, 0.2, (40, 2))])
+    ids = [f"r{i:03d}" for i in rng.permutation(len(x))]
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in zip(ids, x)], "id string, a double, b double")
+    want, cores = _brute_dbscan(x, ids, 0.9, 4)
+    got = DN.dbscan(df, ["a", "b"], 0.9, 4, max_block=16).collect()
+    assert {r.id: r.cluster for r in got} == want
+    assert {r.id: r.is_core for r in got} == cores
+    d = np.sort(np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1)), axis=1)[:, 4]
+    near = {r.id: r.k_dist for r in DN.kth_neighbour_distance(df, ["a", "b"], 5, max_block=16).collect()}
+    assert near == pytest.approx(dict(zip(ids, d.tolist())))
+
+
+def test_rows_sent_grow_with_the_points_at_a_crowded_place(spark):
+    def sent(n):
+        df = spark.range(n).selectExpr("cast(id as string) id", "1.0D a", "2.0D b")
+        left, right = grid_pair_blocks(DN.places_of(df, ["a", "b"]), ["a", "b"], 0.5)
+        return left.count() + right.count()
+    assert sent(20000) <= 2 * sent(10000)
+
+
+def test_kmeans_of_no_points(spark):
+    empty = spark.createDataFrame([], "id string, a double")
+    assert KM.kmeans(empty, ["a"], 3).collect() == []

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastemap.operators import features as FE
 from tastemap.operators import scoring as SC
 from tastemap.operators import stats as ST
 
@@ -44,3 +45,21 @@ def test_batch_scorer_matches_native(spark):
     batch = SC.classify_text(df.repartition(3), "t", SC.lexicon_scorer, "l", "s", batch_size=2).orderBy("i").collect()
     assert [(r.l, r.s) for r in native] == [(r.l, r.s) for r in batch]
     assert batch[2].l is None and batch[3].l is None
+
+
+def test_quartiles_of_many_rows(spark):
+    vals = np.random.default_rng(8).normal(size=25_000).round(3)
+    row = ST.table_profile(spark.createDataFrame([(float(v),) for v in vals], "a double"), ["a"]).collect()[0]
+    assert [row.q25, row.q50, row.q75] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])), abs=1e-12)
+
+
+def test_profile_of_no_rows(spark):
+    for exact in (True, False):
+        rows = ST.table_profile(spark.createDataFrame([], "a double, b double"), ["a", "b"], exact).collect()
+        assert sorted((r.column, r.n, r["mean"], r.q50) for r in rows) == [("a", 0, None, None), ("b", 0, None, None)]
+
+
+def test_principal_components_of_no_rows(spark):
+    empty = spark.createDataFrame([], "id string, latitude double, longitude double, review_count int, "
+                                      "rating double, nlp_avg_score double")
+    assert FE.spatial_pca_features(empty).columns == ["id", "latitude_z", "longitude_z", "pc1_z", "pc2_z"]
