@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import listings as L
 from tastemap.schemas import LISTING_COLUMNS
-from tastemap.session import new_run_id, output_dir
+from tastemap.session import new_run_id, output_dir, write_output
 from tastemap.sources import search as S
-from tastemap.sources.tables import read_table
+from tastemap.sources.tables import finished_runs, read_table
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +90,10 @@ def pending_zips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_zips_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area ledger with every fully fetched area marked complete."""
+    """The area ledger with every fully fetched area marked complete; written to the output folder."""
     parsed = S.parse_search_responses(_responses(spark, data_dir))
-    return L.mark_zips_complete(read_table(spark, data_dir, "zip_ledger"), parsed,
-                                S.search_page_plan(parsed))
+    return write_output(L.mark_zips_complete(read_table(spark, data_dir, "zip_ledger"), parsed,
+                                             S.search_page_plan(parsed)), "zip-ledger")
 
 
 # -------------------------------------------------------------- listing ingest
@@ -127,7 +127,12 @@ def run_listing_ingest(spark: SparkSession, existing: DataFrame, responses: Data
 def ingest_listings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Resumable listing ingest over the folder's tables; outputs go to
     ``store_dir`` (a new folder under the session's output folder when not
-    given) and the folder's own tables are only read."""
+    given) and the folder's own tables are only read.  A store that holds earlier
+    runs goes on from their last listing table and area ledger."""
     store = store_dir or f"{output_dir(spark)}/listing-ingest-{new_run_id()}"
-    return run_listing_ingest(spark, cast_listing_types(spark, data_dir), _responses(spark, data_dir),
-                              read_table(spark, data_dir, "zip_ledger"), store)
+    listings, ledger = cast_listing_types(spark, data_dir), read_table(spark, data_dir, "zip_ledger")
+    if runs := finished_runs(spark, store, "listings"):
+        listings = spark.read.schema(listings.schema).parquet(runs[-1])
+    if runs := finished_runs(spark, store, "ledger"):
+        ledger = spark.read.schema(ledger.schema).parquet(runs[-1])
+    return run_listing_ingest(spark, listings, _responses(spark, data_dir), ledger, store)

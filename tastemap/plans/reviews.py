@@ -12,9 +12,9 @@ from tastemap import schemas
 from tastemap.functions.text import clean_text
 from tastemap.operators import worklist as W
 from tastemap.plans.listings import one_listing_per_id
-from tastemap.session import new_run_id, output_dir
+from tastemap.session import materialize, new_run_id, output_dir, write_output
 from tastemap.sources import pages as P
-from tastemap.sources.tables import read_parquet, read_table, table_path
+from tastemap.sources.tables import finished_runs, read_parquet, read_table, table_path
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,9 @@ def worklist_shards(spark: SparkSession, data_dir: str,
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored reviews with raw text replaced by cleaned lower-case content words."""
-    return clean_review_table(read_table(spark, data_dir, "stored_reviews"))
+    """Stored reviews with raw text replaced by cleaned lower-case content words;
+    written to the output folder."""
+    return write_output(clean_review_table(read_table(spark, data_dir, "stored_reviews")), "clean-reviews")
 
 
 def clean_review_table(reviews: DataFrame) -> DataFrame:
@@ -92,12 +93,12 @@ def run_review_ingest(spark: SparkSession, listings: DataFrame, pages: DataFrame
     Returns the reviews this run appended.
     """
     run = new_run_id()
-    reviews = _existing(spark, list(review_paths) + _runs(spark, store_dir, "reviews"),
+    reviews = _existing(spark, list(review_paths) + finished_runs(spark, store_dir, "reviews"),
                         schemas.STORED_REVIEWS)
-    errors = _existing(spark, list(error_paths) + _runs(spark, store_dir, "errors"),
+    errors = _existing(spark, list(error_paths) + finished_runs(spark, store_dir, "errors"),
                        schemas.REVIEW_ERRORS)
     pending = W.pending_businesses(listings, reviews, errors)
-    decoded = used_pages(pending, pages).checkpoint()
+    decoded = materialize(used_pages(pending, pages).drop("html"), "used-pages")
     new_reviews = P.explode_reviews(decoded).select(
         "id", "author", "rating", "text", "review_pos", "page_id")
     reviews_out = f"{store_dir}/reviews/run={run}"
@@ -110,19 +111,9 @@ def run_review_ingest(spark: SparkSession, listings: DataFrame, pages: DataFrame
         "id", "author", "rating", "text", "review_pos", "page_id")
 
 
-def _runs(spark: SparkSession, store_dir: str, kind: str) -> list[str]:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{store_dir}/{kind}")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    return [s.getPath().toString() for s in fs.listStatus(jvm_path)
-            if s.isDirectory() and s.getPath().getName().startswith("run=")
-            and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-
-
 def _existing(spark: SparkSession, paths: list[str], schema) -> DataFrame:
     parts = [read_parquet(spark, p, schema).select(*schema.fieldNames())
-             if "run=" not in p else spark.read.parquet(p).select(*schema.fieldNames())
+             if "run=" not in p else spark.read.schema(schema).parquet(p).select(*schema.fieldNames())
              for p in paths]
     out = parts[0]
     for p in parts[1:]:

@@ -13,6 +13,7 @@ from tastemap.operators import stats as ST
 from tastemap.operators.ranking import global_rank
 from tastemap.plans.listings import drop_franchises
 from tastemap.plans.reviews import clean_review_table
+from tastemap.session import write_output
 from tastemap.sources.tables import read_table
 
 
@@ -111,8 +112,8 @@ def score_review_table(reviews: DataFrame, scorer: SC.ScorerFactory = SC.lexicon
 
 def score_reviews(spark: SparkSession, data_dir: str,
                   scorer: SC.ScorerFactory = SC.lexicon_scorer) -> DataFrame:
-    """Stored reviews scored from raw text to signed sentiment."""
-    return score_review_table(read_table(spark, data_dir, "stored_reviews"), scorer)
+    """Stored reviews scored from raw text to signed sentiment; written to the output folder."""
+    return write_output(score_review_table(read_table(spark, data_dir, "stored_reviews"), scorer), "scored-reviews")
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str,

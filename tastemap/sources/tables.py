@@ -58,3 +58,14 @@ def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     (df.write.mode(mode).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+
+
+def finished_runs(spark: SparkSession, store_dir: str, kind: str) -> list[str]:
+    """Folders of the completely written runs of one kind, oldest first."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{store_dir}/{kind}")
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(jvm_path)
+                  if s.isDirectory() and s.getPath().getName().startswith("run=")
+                  and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
