@@ -26,6 +26,8 @@ MAX_LABELLED = 6000
 LANDMARKS = 48
 #: Letters in a shared subsequence, and the weight of each letter it spans.
 LETTERS, DECAY = 3, 0.6
+#: Stands before each word, so that subsequences at its start count apart from others.
+START = b"^"
 #: Words longer than this are judged in overlapping pieces.
 PIECE = 24
 #: Word scores that a worker keeps.
@@ -95,7 +97,7 @@ def string_kernel(texts: list[bytes], landmarks: list[bytes]) -> np.ndarray:
 
 
 def _pieces(word: bytes) -> list[bytes]:
-    word = word.translate(None, _MARKS)
+    word = START + word.translate(None, _MARKS)
     return [word[i:i + PIECE] for i in range(0, max(len(word) - PIECE // 2, 1), PIECE // 2)] if len(word) > PIECE else [word]
 
 
@@ -184,7 +186,7 @@ def _letters_only(texts: Iterable[str], counts: Iterable[int]) -> dict[bytes, in
     found: dict[bytes, int] = {}
     for word, count in zip(texts, counts):
         for piece in _pieces(word.encode()):
-            if len(piece) >= LETTERS:
+            if len(piece) > LETTERS:
                 found[piece] = found.get(piece, 0) + count
     return found
 
