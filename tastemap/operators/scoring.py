@@ -17,6 +17,7 @@ not reproduce any transformer's predictions.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -105,6 +106,20 @@ def negation_lexicon_scorer() -> Scorer:
     return LexiconScorer(negation_aware=True)
 
 
+#: Words that decide the quick keyword score.
+GOOD_KEYWORDS = ["great", "love", "amazing", "delicious", "perfect"]
+BAD_KEYWORDS = ["not", "bland", "cold", "rude", "terrible"]
+
+
+def keyword_scorer() -> Scorer:
+    """Factory of a quick scorer for cleaned text: a few telling words, split at spaces."""
+    def score(texts: Sequence[str]) -> tuple[list[str], list[float]]:
+        found = [Counter(text.split(" ")) for text in texts]
+        decided = [_decide(sum(f[w] for w in GOOD_KEYWORDS), sum(f[w] for w in BAD_KEYWORDS)) for f in found]
+        return [label for label, _ in decided], [confidence for _, confidence in decided]
+    return score
+
+
 DEFAULT_SCORERS: dict[str, ScorerFactory] = {
     "lexicon": lexicon_scorer,
     "lexicon_negation": negation_lexicon_scorer,

@@ -1,18 +1,15 @@
 """Per-cluster summaries for the dashboard.
 
 Inputs are a labelled segmentation table (one row per business with a
-``cluster`` column).  Counts are partial aggregates; the only values brought
-to the driver are the distinct cluster labels, whose number is bounded by the
-model's k and is checked.
+``cluster`` column).  Counts are partial aggregates; no row is brought to the driver.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemap.functions.numbers import text_to_whole_int
 from tastemap.functions.prices import level_to_price, price_to_level
 
 RESULT_COLUMNS = ["id", "name", "review_count", "categories1", "categories2", "categories3",
@@ -20,7 +17,8 @@ RESULT_COLUMNS = ["id", "name", "review_count", "categories1", "categories2", "c
                   "latitude", "longitude", "nlp_avg_score", "cluster"]
 CATEGORY_SLOTS = ["categories1", "categories2", "categories3"]
 TRANSACTION_SLOTS = ["transactions1", "transactions2", "transactions3"]
-MAX_CLUSTERS = 100_000
+#: Cluster labels that are paired with a category at a time.
+LABELS_PER_BLOCK = 10_000
 
 
 def cluster_result(listings: DataFrame, features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -54,25 +52,24 @@ def _slots(result: DataFrame, slots: list[str], name: str) -> DataFrame:
             .where(F.col(name).isNotNull()))
 
 
-def cluster_labels(result: DataFrame) -> list:
-    """The distinct cluster labels (few: bounded by the model's k)."""
-    labels = [r[0] for r in result.select("cluster").distinct().limit(MAX_CLUSTERS + 1).collect()]
-    if len(labels) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters; not a segmentation table")
-    return labels
+def found_categories(result: DataFrame) -> DataFrame:
+    """Rows with an address by cluster and category, for the pairs that occur."""
+    return (_slots(result, CATEGORY_SLOTS, "category").groupBy("cluster", "category")
+            .agg(F.count_if("has_address").cast("bigint").alias("n")))
 
 
 def category_counts(result: DataFrame) -> DataFrame:
     """Cluster by category counts over the three slots, counting only rows
     with an address; every category seen anywhere is listed for every
     cluster, with n = 0 where it does not occur."""
-    slots = _slots(result, CATEGORY_SLOTS, "category")
-    counts = slots.groupBy("cluster", "category").agg(
-        F.count_if("has_address").cast("bigint").alias("n"))
-    clusters = cluster_labels(result)
-    grid = (slots.select("category").distinct()
-            .select("category", F.explode(F.array(*[F.lit(c) for c in clusters]).cast("array<int>"))
-                    .alias("cluster")))
+    counts = found_categories(result)
+    clusters = result.select("cluster").distinct()
+    blocks = clusters.count() // LABELS_PER_BLOCK + 1
+    labels = (clusters.groupBy(F.pmod(F.hash("cluster"), F.lit(blocks)).alias("block"))
+              .agg(F.collect_list("cluster").alias("labels")))
+    grid = (counts.select("category").distinct()
+            .select("category", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+            .join(labels, "block").select("category", F.explode("labels").alias("cluster")))
     return (grid.join(counts, ["cluster", "category"], "left")
             .select("cluster", "category", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
@@ -117,7 +114,31 @@ def transaction_share(result: DataFrame, listings: DataFrame) -> DataFrame:
 def cluster_profile(result: DataFrame) -> DataFrame:
     """One dashboard row per cluster: its three leading categories and its
     price band, matched on the cluster label."""
-    tops = top_categories(category_counts(result), result)
+    tops = top_categories(found_categories(result), result)
     band = cluster_price_band(result).select("cluster", "price")
     return tops.join(band, "cluster", "left").select(
         "cluster", "category1", "category2", "category3", "price")
+
+
+def area_sentiment(businesses: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Businesses, mean sentiment and mean rating by borough and neighborhood.
+
+    ``businesses``: zip_code (text), nlp_avg_score, rating.  Every area of the ledger
+    is listed; businesses whose zip code is missing, not a number or unknown are
+    counted with both names NULL.  Rows are summed by zip code before the join, so
+    no area's businesses travel together.  A zip code listed under several areas
+    counts for the first by name.
+    """
+    by_zip = businesses.groupBy(text_to_whole_int(F.col("zip_code")).cast("bigint").alias("zip")).agg(
+        F.sum("nlp_avg_score").alias("score"), F.count("nlp_avg_score").alias("scored"),
+        F.sum("rating").alias("stars"), F.count("rating").alias("rated"), F.count(F.lit(1)).alias("n"))
+    areas = ledger.groupBy("zip").agg(F.min(F.struct("borough", "neighborhood")).alias("area"))
+    placed = by_zip.join(areas, "zip", "left").select(
+        "area.borough", "area.neighborhood", "score", "scored", "stars", "rated", "n")
+    listed = ledger.select("borough", "neighborhood", F.lit(0.0).alias("score"), F.lit(0).alias("scored"),
+                           F.lit(0.0).alias("stars"), F.lit(0).alias("rated"), F.lit(0).alias("n"))
+    total = placed.unionByName(listed).groupBy("borough", "neighborhood").agg(
+        *[F.sum(c).alias(c) for c in ("score", "scored", "stars", "rated", "n")])
+    return total.select("borough", "neighborhood", F.col("n").cast("bigint").alias("n_businesses"),
+                        F.when(F.col("scored") > 0, F.col("score") / F.col("scored")).alias("avg_sentiment"),
+                        F.when(F.col("rated") > 0, F.col("stars") / F.col("rated")).alias("avg_rating"))

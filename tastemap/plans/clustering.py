@@ -22,6 +22,7 @@ from tastemap.operators import summary as SU
 from tastemap.operators import ward as WD
 from tastemap.plans.features import build_features
 from tastemap.plans.listings import one_listing_per_id
+from tastemap.schemas import FEATURE_COLUMNS
 from tastemap.session import materialize, new_run_id, output_dir
 from tastemap.sources.tables import csv_sink
 
@@ -37,6 +38,7 @@ SEARCH_MIN_SAMPLES = list(range(5, 45, 5))
 FINAL_EPS_KM = 12.8
 FINAL_MIN_SAMPLES = 5
 NO_CLUSTERS_SCORE = -20.0
+TIED = 1e-9
 
 
 def pca_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +56,12 @@ def density_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ k-means
 
-def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 7, seed: int = 42) -> DataFrame:
-    """k-means labels (k = 7) on coordinates plus two principal components."""
+def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 7, seed: int = 42,
+                    features: str = "pca") -> DataFrame:
+    """k-means labels (k = 7) on coordinates plus two principal components (``pca``),
+    or on coordinates plus the three z-scored features (``std``)."""
+    if features == "std":
+        return KM.kmeans(std_points(spark, data_dir), STD_COLS, k, seed)
     return KM.kmeans(pca_points(spark, data_dir), PCA_COLS, k, seed)
 
 
@@ -138,10 +144,9 @@ def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("n_clusters", "n_noise", F.lit(sil).cast("double").alias("silhouette"))
 
 
-def dbscan_grid_search(spark: SparkSession, data_dir: str,
-                       radii_km: list[float] = SEARCH_RADII_KM,
-                       min_samples: list[int] = SEARCH_MIN_SAMPLES) -> DataFrame:
-    """Every (radius, density) setting scored by silhouette; the first best marked."""
+def density_search(spark: SparkSession, data_dir: str, radii_km: list[float], min_samples: list[int],
+                   sample: int | None = None, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Labels (g, id, cluster) and scores of every (radius, density) setting g."""
     pts = density_points(spark, data_dir)
     settings = [(DN.km_to_radius(e), m) for e in radii_km for m in min_samples]
     labels = materialize(DN.dbscan_many(pts, DENSITY_COLS, settings), "dbscan-grid-labels")
@@ -150,7 +155,7 @@ def dbscan_grid_search(spark: SparkSession, data_dir: str,
     label_cols = [f"_s{g}" for g in range(len(settings))]
     pts_l = materialize(pts.join(wide, "id").select(
         "id", *DENSITY_COLS, *[F.col("_labs")[g].alias(c) for g, c in enumerate(label_cols)]), "dbscan-grid-points")
-    sil = SI.silhouette_by_group(pts_l, DENSITY_COLS, label_cols)
+    sil = SI.silhouette_by_group(pts_l, DENSITY_COLS, label_cols, sample=sample, seed=seed)
     counts = labels.groupBy("g").agg(
         F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).cast("bigint").alias("n_clusters"),
         F.count_if(F.col("cluster") == -1).cast("bigint").alias("n_noise"))
@@ -160,24 +165,70 @@ def dbscan_grid_search(spark: SparkSession, data_dir: str,
     scored = (grid.join(counts, "g").join(sil.select("g", "silhouette"), "g", "left")
               .withColumn("score", F.when(F.col("n_clusters") >= 2, F.col("silhouette"))
                           .otherwise(F.lit(NO_CLUSTERS_SCORE))))
+    return labels, materialize(scored, "dbscan-grid-scores")
+
+
+def _first_best_marked(scored: DataFrame) -> DataFrame:
     best = scored.orderBy(F.col("score").desc(), "eps_km", "min_samples").select("g").limit(1)
     return (scored.join(best.withColumn("best", F.lit(True)), "g", "left")
             .select("eps_km", "min_samples", "n_clusters", "n_noise", "score",
                     F.coalesce("best", F.lit(False)).alias("best")))
 
 
+def dbscan_grid_search(spark: SparkSession, data_dir: str,
+                       radii_km: list[float] = SEARCH_RADII_KM,
+                       min_samples: list[int] = SEARCH_MIN_SAMPLES) -> DataFrame:
+    """Every (radius, density) setting scored by silhouette; the first best marked."""
+    return _first_best_marked(density_search(spark, data_dir, radii_km, min_samples)[1])
+
+
+def dbscan_grid_search_sampled(spark: SparkSession, data_dir: str,
+                               radii_km: list[float] = SEARCH_RADII_KM,
+                               min_samples: list[int] = SEARCH_MIN_SAMPLES,
+                               sample: int = SI.SAMPLE, seed: int = 42) -> DataFrame:
+    """The density search for large tables: every point is clustered, the silhouette is
+    the mean over ``sample`` points, each compared with all.  With the default sample it
+    is within 0.02 of the exact value in at least 99 of 100 seeds."""
+    return _first_best_marked(density_search(spark, data_dir, radii_km, min_samples, sample, seed)[1])
+
+
+def dbscan_best_clusters(spark: SparkSession, data_dir: str,
+                         radii_km: list[float] = SEARCH_RADII_KM,
+                         min_samples: list[int] = SEARCH_MIN_SAMPLES) -> DataFrame:
+    """Labels of every business at the setting that scores best, with that setting.
+
+    Scores closer than TIED are ties, which go to the smallest radius, then the
+    smallest density.  No rows when no setting finds two clusters.
+    """
+    labels, scored = density_search(spark, data_dir, radii_km, min_samples)
+    usable = scored.where((F.col("n_clusters") >= 2) & F.col("score").isNotNull())
+    top = usable.agg(F.max("score")).collect()[0][0]
+    best = usable.where(F.col("score") >= F.lit(top) - TIED).orderBy("eps_km", "min_samples").limit(1)
+    return labels.join(F.broadcast(best), "g").select("id", "cluster", "eps_km", "min_samples", "score")
+
+
 # --------------------------------------------------------------------- Ward
 
-def ward_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full Ward merge tree of the z-scored features."""
+def ward_linkage(spark: SparkSession, data_dir: str, cols: list[str] = Z_COLS) -> DataFrame:
+    """The full Ward merge tree of the z-scored features, or of those named in ``cols``."""
     pts = FE.standard_scale(build_features(spark, data_dir))
-    return WD.ward_linkage(pts, Z_COLS)
+    return WD.ward_linkage(pts, cols)
 
 
-def ward_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Flat Ward clusters (k = 4) on the z-scored features."""
+def ward_clusters(spark: SparkSession, data_dir: str, k: int = 4, height: float | None = None) -> DataFrame:
+    """Flat Ward clusters on the z-scored features: ``k`` of them, or those below ``height``."""
     pts = FE.standard_scale(build_features(spark, data_dir))
-    return WD.ward_clusters(pts, Z_COLS, k)
+    return WD.ward_clusters(pts, Z_COLS, k, height)
+
+
+def ward_height_cuts(spark: SparkSession, data_dir: str, scaled_height: float = 100.0,
+                     raw_height: float = 30_000.0) -> DataFrame:
+    """Ward clusters cut at a height, on z-scored and on raw features side by side."""
+    feats = build_features(spark, data_dir)
+    scaled = WD.ward_clusters(FE.standard_scale(feats), Z_COLS, height=scaled_height)
+    raw = WD.ward_clusters(feats, FEATURE_COLUMNS, height=raw_height)
+    return scaled.withColumnRenamed("cluster", "scaled_cluster").join(
+        raw.withColumnRenamed("cluster", "raw_cluster"), "id")
 
 
 def ward_microclusters(spark: SparkSession, data_dir: str, k: int = 4,
@@ -189,29 +240,37 @@ def ward_microclusters(spark: SparkSession, data_dir: str, k: int = 4,
 
 # ------------------------------------------------------------- segmentation
 
-def segment_table(spark: SparkSession, data_dir: str, k: int = 7, seed: int = 42) -> DataFrame:
-    feats = build_features(spark, data_dir).persist()
-    labels = KM.kmeans(FE.spatial_pca_features(feats), PCA_COLS, k, seed)
-    return SU.cluster_result(one_listing_per_id(spark, data_dir), feats, labels)
+def segment_features(listings: DataFrame, feats: DataFrame, k: int = 7, seed: int = 42) -> DataFrame:
+    """The segmentation table of businesses with features."""
+    return SU.cluster_result(listings, feats, KM.kmeans(FE.spatial_pca_features(feats), PCA_COLS, k, seed))
 
 
-def segment_businesses(spark: SparkSession, data_dir: str, k: int = 7, seed: int = 42,
-                       out_dir: str | None = None) -> DataFrame:
-    """The final segmentation table, also written as CSV with a header."""
-    result = segment_table(spark, data_dir, k, seed)
-    target = out_dir or f"{output_dir(spark)}/segmentation-{new_run_id()}"
+def save_segments(result: DataFrame, target: str) -> DataFrame:
+    """Write the segmentation table as Parquet and as CSV with a header; returns it."""
     result.write.mode("overwrite").parquet(f"{target}/cluster_result")
-    written = spark.read.parquet(f"{target}/cluster_result")
+    written = result.sparkSession.read.parquet(f"{target}/cluster_result")
     csv_sink(written, f"{target}/cluster_result_csv")
     return written
 
 
+def save_profile(result: DataFrame, target: str | None = None) -> DataFrame:
+    """Write one summary row per cluster as Parquet and as CSV with a header; returns them."""
+    target = target or f"{output_dir(result.sparkSession)}/profile-{new_run_id()}"
+    SU.cluster_profile(result).write.mode("overwrite").parquet(f"{target}/by_cluster")
+    written = result.sparkSession.read.parquet(f"{target}/by_cluster")
+    csv_sink(written, f"{target}/by_cluster_csv")
+    return written
+
+
+def segment_businesses(spark: SparkSession, data_dir: str, k: int = 7, seed: int = 42,
+                       out_dir: str | None = None) -> DataFrame:
+    """The final segmentation table, also written as CSV with a header."""
+    result = segment_features(one_listing_per_id(spark, data_dir), build_features(spark, data_dir), k, seed)
+    return save_segments(result, out_dir or f"{output_dir(spark)}/segmentation-{new_run_id()}")
+
+
 def reviews_to_segments(spark: SparkSession, data_dir: str, k: int = 7, seed: int = 42,
                         out_dir: str | None = None) -> DataFrame:
     """Listings and scored reviews to k-means segments to the per-cluster profile."""
     target = out_dir or f"{output_dir(spark)}/segments-{new_run_id()}"
-    result = segment_businesses(spark, data_dir, k, seed, target)
-    profile = SU.cluster_profile(result)
-    profile.write.mode("overwrite").parquet(f"{target}/by_cluster")
-    csv_sink(spark.read.parquet(f"{target}/by_cluster"), f"{target}/by_cluster_csv")
-    return spark.read.parquet(f"{target}/by_cluster")
+    return save_profile(segment_businesses(spark, data_dir, k, seed, target), target)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import features as FE
 from tastemap.operators import stats as ST
+from tastemap.operators import summary as SU
 from tastemap.operators.listings import drop_franchises
 from tastemap.plans.listings import independent_listings, one_listing_per_id
 from tastemap.plans.sentiment import business_sentiment, scored_reviews
 from tastemap.schemas import FEATURE_COLUMNS
+from tastemap.sources.tables import read_table
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,13 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
                              business_sentiment(spark, data_dir)).persist()
 
 
+def area_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants, mean sentiment and mean rating by borough and neighborhood."""
+    codes = one_listing_per_id(spark, data_dir).select("id", "zip_code")
+    return SU.area_sentiment(build_features(spark, data_dir).join(codes, "id"),
+                             read_table(spark, data_dir, "zip_ledger"))
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per feature."""
     return ST.table_profile(build_features(spark, data_dir), FEATURE_COLUMNS, exact=True)

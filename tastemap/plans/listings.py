@@ -7,12 +7,13 @@ caller decides when to act on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemap.operators import listings as L
 from tastemap.schemas import LISTING_COLUMNS
-from tastemap.session import new_run_id, output_dir, write_output
+from tastemap.session import materialize, new_run_id, output_dir, write_output
 from tastemap.sources import search as S
-from tastemap.sources.tables import finished_runs, read_table
+from tastemap.sources.tables import csv_scan, csv_sink, finished_runs, read_table
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +137,43 @@ def ingest_listings(spark: SparkSession, data_dir: str, store_dir: str | None =
     if runs := finished_runs(spark, store, "ledger"):
         ledger = spark.read.schema(ledger.schema).parquet(runs[-1])
     return run_listing_ingest(spark, listings, _responses(spark, data_dir), ledger, store)
+
+
+def resume_listing_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Listing ingest month by month, each run going on from what the last one saved.
+
+    Every run merges the good responses of one calendar month (UTC) into the listing
+    table, saves it as CSV, lists the calls to repeat, and then saves the area ledger,
+    judged by all responses so far.  A store that holds earlier runs is continued.
+    Returns one row per run: month, n_responses, n_listings, n_added, n_complete.
+    """
+    store = store_dir or f"{output_dir(spark)}/monthly-ingest-{new_run_id()}"
+    month = F.trunc("fetched_at", "month")
+    responses = _responses(spark, data_dir).where(F.col("fetched_at").isNotNull())
+    parsed = materialize(S.parse_search_responses(responses).withColumn("month", month), "parsed-responses")
+    months = parsed.groupBy("month").agg(F.count(F.lit(1)).alias("n")).orderBy("month").collect()
+    listings = L.dedup_listings(cast_listing_types(spark, data_dir))
+    ledger = read_table(spark, data_dir, "zip_ledger")
+    typed = listings.select(*LISTING_COLUMNS).schema
+    if runs := finished_runs(spark, store, "listings"):
+        listings = csv_scan(spark, runs[-1], typed)
+    if runs := finished_runs(spark, store, "ledger"):
+        ledger = spark.read.schema(ledger.schema).parquet(runs[-1])
+    before, report = listings.count(), []
+    for row in months:
+        run = f"run={new_run_id()}"
+        fetched = responses.where(month == F.lit(row["month"]))
+        merged = L.dedup_listings(listings, S.flatten_listings(fetched))
+        csv_sink(merged.repartitionByRange("api_search_zip", "api_search_offset")
+                 .sortWithinPartitions("api_search_zip", "api_search_offset", "id"), f"{store}/listings/{run}")
+        S.split_error_responses(fetched).write.parquet(f"{store}/retry/{run}")
+        so_far = parsed.where(F.col("month") <= F.lit(row["month"]))
+        (L.mark_zips_complete(ledger, so_far, S.search_page_plan(so_far))
+         .write.parquet(f"{store}/ledger/{run}"))
+        listings = csv_scan(spark, f"{store}/listings/{run}", typed)
+        ledger = spark.read.schema(ledger.schema).parquet(f"{store}/ledger/{run}")
+        n = listings.count()
+        report.append((row["month"], row["n"], n, n - before, ledger.where(F.col("status") == "complete").count()))
+        before = n
+    return spark.createDataFrame(report, "month date, n_responses bigint, n_listings bigint, n_added bigint, "
+                                         "n_complete bigint")

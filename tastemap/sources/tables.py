@@ -31,18 +31,24 @@ def read_parquet(spark: SparkSession, paths: str | Iterable[str],
     return spark.read.schema(schema).parquet(*list(paths))
 
 
+#: Stands for an empty field while CSV is read; no text holds it.
+_NO_VALUE = "\x00\x00"
+
+
 def csv_scan(spark: SparkSession, paths: str | Iterable[str],
              schema: T.StructType | None = None,
              columns: list[str] | None = None) -> DataFrame:
     """Read UTF-8 CSV with a header, quoted multi-line fields and doubled quotes.
 
     Without a schema every column is read as text, as the listing table is
-    stored.  A leading unnamed index column (``_c0``) is dropped.
+    stored.  A leading unnamed index column (``_c0``) is dropped.  An empty field is
+    NULL, a quoted empty field is empty text.
     """
     if isinstance(paths, str):
         paths = [paths]
     reader = (spark.read.option("header", True).option("multiLine", True)
-              .option("escape", '"').option("encoding", "UTF-8"))
+              .option("escape", '"').option("encoding", "UTF-8")
+              .option("nullValue", _NO_VALUE).option("emptyValue", ""))
     if schema is not None:
         reader = reader.schema(schema)
     else:
