@@ -91,6 +91,7 @@ def remove_stop_words(tokens: Column, words: list[str] | None = None) -> Column:
 
 
 def clean_text(text: Column) -> Column:
-    """The whole cleaner; NULL text gives NULL."""
+    """The whole cleaner; NULL text, or text with no words left, gives NULL."""
     t = expand_contractions(strip_digits_and_phrase(strip_entities(text)))
-    return F.array_join(remove_stop_words(tokenize_lower(t)), " ")
+    words = remove_stop_words(tokenize_lower(t))
+    return F.when(F.size(words) > 0, F.array_join(words, " "))

@@ -44,9 +44,8 @@ def score_new_reviews(spark: SparkSession, data_dir: str, scorer: SC.ScorerFacto
     done = {name(path) for path in finished_runs(spark, store, "scored")}
     waiting = [path for path in finished_runs(spark, store, "reviews") if name(path) not in done]
     for batch, path in enumerate(waiting, first_new):
-        words = clean_text(F.col("text"))
         cleaned = spark.read.schema(schemas.EXTRACTED_REVIEWS).parquet(path).select(
-            "page_id", "review_pos", "id", "author", "rating", F.when(words != "", words).alias("clean_text"))
+            "page_id", "review_pos", "id", "author", "rating", clean_text(F.col("text")).alias("clean_text"))
         ranked = global_rank(SC.classify_text(cleaned, "clean_text", scorer), [F.col("page_id"), F.col("review_pos")])
         (ranked.select((F.col("rank") - 1).alias("row_index"), "id", "author", "rating", "clean_text", "labels",
                        "scores", F.lit(batch).alias("batch"))
