@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.tokens import WHITE_SPACE, Words, slices, words_of
 
-#: Texts that train the scorer, at most: those with the smallest hash of their content.
+#: Distinct texts that train the scorer, at most: those with the smallest hash of their content.
 MAX_TRAINING = 4000
 #: Hashed features of the scorer.
 FEATURES = 1 << 12
@@ -137,19 +137,21 @@ def _vote_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_quality(docs: DataFrame) -> QualityModel:
     """Learn from the texts alone; ``docs`` has text.  Votes of all documents count,
-    the scorer is trained on MAX_TRAINING texts at most.  An empty table gives a
-    model that scores every text 0.5."""
+    the scorer is trained on MAX_TRAINING distinct texts with words at most.  An empty
+    table gives a model that scores every text 0.5."""
     counts = docs.select("text").mapInArrow(_vote_rows, "pattern long, n long").groupBy("pattern").agg(F.sum("n"))
     counts = {int(p): int(n) for p, n in counts.collect()}
     if not counts:
         return QualityModel({}, {}, np.zeros(FEATURES + 1, np.float32))
     accuracies, good = fit_votes(counts)
-    total = sum(counts.values())
-    # A share of all texts by hash, a little too many, then cut to the exact number.
-    part = min(1.0, 1.2 * MAX_TRAINING / total)
-    order = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    sample = (docs.select("text", order.alias("order")).where(F.col("order") <= part * (1 << 30))
-              .orderBy("order").limit(MAX_TRAINING).select("text").toPandas())
+    # Texts without words have no features to learn from, and copies add nothing new.
+    # The hashes alone show where to cut, so that only the chosen texts move.
+    hashed = docs.select("text", F.xxhash64("text").alias("order")).where(F.col("text").rlike(r"[^ \t-\r]"))
+    last = hashed.select("order").distinct().orderBy("order").limit(MAX_TRAINING).agg(F.max("order")).first()[0]
+    if last is None:
+        return QualityModel(accuracies, good, np.zeros(FEATURES + 1, np.float32))
+    sample = (hashed.where(F.col("order") <= last).distinct().orderBy("order").limit(MAX_TRAINING)
+              .select("text").toPandas())
     texts = pa.array(sample["text"], pa.string())
     words = words_of(texts, WHITE_SPACE, lower=False)
     y = np.array([good[p] for p in _pattern(_votes(_traits(texts, words))).tolist()], np.float32)
@@ -167,15 +169,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Returns doc_id, votes_good (from the labellers alone), score (from the trained
     scorer) and good (score of 0.5 or more) for each row.  Null texts are empty.
+    Texts without words show the scorer nothing, so their score is that of the votes.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p.slice(i, 500) for b in batches for p in slices(b) for i in range(0, p.num_rows, 500)):
             texts = part.column("text")
             words = words_of(texts, WHITE_SPACE, lower=False)
             patterns = _pattern(_votes(_traits(texts, words))).tolist()
+            votes = np.array([model.good.get(p, 0.5) for p in patterns], float)
             score = 1 / (1 + np.exp(-(_hashed(words, len(texts)) @ model.weights[:-1] + model.weights[-1])))
+            score = np.where(words.counts > 0, score, votes)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([model.good.get(p, 0.5) for p in patterns]),
+                [part.column("doc_id"), pa.array(votes),
                  pa.array(score.astype(float)), pa.array(score >= 0.5)], names=["doc_id", "votes_good", "score", "good"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

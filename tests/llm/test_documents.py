@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tastemap.llm import quality_classifier
 from tastemap.llm.contamination import contaminated_documents
 from tastemap.llm.licenses import license_labels
 from tastemap.llm.mixing import mix_sources, source_targets
@@ -211,6 +212,19 @@ def test_quality_classifier_on_labels(spark, data_root, docs, empty):
     assert score_quality(docs, train_quality(empty)).where("score != 0.5").count() == 0
 
 
+def test_quality_classifier_learns_beside_many_null_texts(spark, data_root, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "MAX_TRAINING", 200)
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    blank = spark.range(10**9, 10**9 + 300).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, " \n").alias("text"))
+    both = documents.select("doc_id", "text").unionByName(blank)
+    scored = score_quality(both, train_quality(both)).cache()
+    rate = {r["quality"]: r["good"] for r in scored.join(labels, "doc_id").groupBy("quality")
+            .agg(F.avg(F.col("good").cast("int")).alias("good")).collect()}
+    assert rate[1] > 0.9 and rate[0] < 0.5
+    assert scored.where("doc_id >= 1000000000 and good").count() == 0
+
+
 def test_paths_without_a_scheme(spark):
     host, path = host_and_path(F.lit("x\n://H/p\nq?r"))
     assert tuple(spark.range(1).select(host, path).first()) == ("h", "/p\nq")
