@@ -90,29 +90,24 @@ _DIGIT = "(?:%s)" % "|".join(DIGITS)
 _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
 _DOT = rf"(?:{_OPEN}dot{_CLOSE}|\sdot\s)"
 _LABEL = r"[A-Za-z0-9-]+"
-#: One disguised piece: an address with "at" or "dot" in words, or a run of four spelled digits or more.
+_DOMAIN = rf"{_LABEL}{_DOT}{_LABEL}"
+#: What is rewritten: "at" before a domain, "dot" between names or numbers, "plus" before a number, and
+#: spelled digits, joined where they follow each other.  The finders decide what the result is.
 _DISGUISE = re.compile(
-    rf"(?P<address>(?<=[A-Za-z0-9._%+-])(?:{_OPEN}at{_CLOSE}(?={_LABEL}(?:{_DOT}|\.){_LABEL})|\sat\s(?={_LABEL}{_DOT}{_LABEL})"
-    rf"|@(?={_LABEL}{_DOT}{_LABEL}))(?:{_LABEL}(?:{_DOT}|\.))+)"
-    rf"|(?P<digits>(?:\bplus\s)?\b{_DIGIT}(?:[\s,.-]{{1,2}}{_DIGIT}){{3,}}\b)", re.IGNORECASE | re.ASCII)
+    rf"(?P<at>(?<=[A-Za-z0-9._%+-])(?:{_OPEN}at{_CLOSE}(?={_DOMAIN}|{_LABEL}\.{_LABEL})|\sat\s(?={_DOMAIN})))"
+    rf"|(?P<dot>(?<=[A-Za-z0-9_%+-]){_DOT}(?=[A-Za-z0-9]))"
+    rf"|(?P<plus>\bplus\s(?={_DIGIT}\b|[1-9][0-9]{{0,2}}\b))"
+    rf"|\b(?P<digit>{_DIGIT})\b(?:[\s,-]{{1,2}}(?={_DIGIT}\b))?", re.IGNORECASE | re.ASCII)
 #: A cheap test for texts that can hold a disguise.
-_HINT = re.compile(r"[\s\[({<]dot[\s\])}>]|[\[({<]\s?at\s?[\])}>]|(?:zero|one|two|three|four|five|six|seven|eight|nine)[\s,.-]{1,2}"
-                   + _DIGIT, re.IGNORECASE | re.ASCII)
-_TOKEN = re.compile(rf"(?P<at>{_OPEN}at{_CLOSE}|\sat\s)|(?P<dot>{_DOT})|(?P<plus>plus\s)|(?P<digit>{_DIGIT})(?P<gap>[\s,-]{{0,2}})",
-                    re.IGNORECASE | re.ASCII)
+_HINT = re.compile(rf"[\s\[({{<]dot[\s\])}}>]|[\[({{<]\s?at\s?[\])}}>]|{_DIGIT}[\s,.-]{{1,2}}(?:{_DIGIT}|[0-9])"
+                   rf"|[0-9][\s,.-]{{1,2}}{_DIGIT}|plus\s[0-9]", re.IGNORECASE | re.ASCII)
+_SIGNS = {"at": "@", "dot": ".", "plus": "+"}
 
 
 def _rewrites(text: str) -> Iterator[tuple[int, int, str]]:
     """Pieces of the text to replace, in order: start, end and replacement."""
-    for piece in _DISGUISE.finditer(text):
-        if piece["address"]:
-            for m in _TOKEN.finditer(text, *piece.span()):
-                if m["at"] or m["dot"]:
-                    yield *m.span(), "@" if m["at"] else "."
-        else:
-            for m in _TOKEN.finditer(text, *piece.span()):
-                if m["plus"] or m["digit"]:
-                    yield *m.span(), "+" if m["plus"] else DIGITS[m["digit"].lower()]
+    for m in _DISGUISE.finditer(text):
+        yield *m.span(), _SIGNS.get(m.lastgroup) or DIGITS[m["digit"].lower()]
 
 
 def disguised_spans(text: str) -> dict[str, list[Span]]:

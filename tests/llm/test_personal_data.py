@@ -41,6 +41,17 @@ def test_disguises_map_back_to_the_source():
         "plus one five five five zero one zero nine nine nine"]
 
 
+def test_mixed_disguises_are_found_whole():
+    assert shown("host 192 dot 168 dot 1 dot 5 is up", "ip") == ["192 dot 168 dot 1 dot 5"]
+    assert shown("see part five 192 dot 168 dot one (dot) 5", "ip") == ["192 dot 168 dot one (dot) 5"]
+    assert shown("one nine two dot one six eight dot one dot five", "ip") == [
+        "one nine two dot one six eight dot one dot five"]
+    assert shown("ring plus four nine 151 2345678 now", "phone") == ["plus four nine 151 2345678"]
+    assert shown("ring plus 49 151 two three four 5678 now", "phone") == ["plus 49 151 two three four 5678"]
+    assert shown("card 4111 one one one one 1111 1111", "card") == ["4111 one one one one 1111 1111"]
+    assert masked("write john dot doe at example dot com") == "write <email>"
+
+
 def test_prose_is_left_alone():
     text = "We met at noon. One or two dots at home; one two three. The dot at the end"
     assert not any(personal_spans(text)[1].values())
