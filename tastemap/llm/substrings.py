@@ -93,12 +93,11 @@ def _cut(window: int, seed: int):
             new = np.flatnonzero(~again)
             key, where = least[new], whole[new]
             heads = run_starts(key[1:] != key[:-1], np.diff(where) != 1, np.diff(text[new]) != 0)
-            codes = (edges[new] >> np.uint64(32)).astype(np.uint32)
             n = len(heads)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key[heads].view(np.int64)), _id_column(doc[new][heads]),
                  pa.array(at[new][heads].astype(np.int32)), pa.nulls(n, pa.int32()),
-                 pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), binary_array(codes, heads)],
+                 pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), binary_array(edges[new], heads)],
                 schema=_ROW_TYPES)
     return cut
 
@@ -106,7 +105,7 @@ def _cut(window: int, seed: int):
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Map each edge to its first occurrence.  Rows come ordered by key and place;
     of a key that goes on in the next batch, only distinct edges are kept."""
-    seen_key, seen = None, [np.empty(0, np.int64)] * 3  # code, document, place
+    seen_key, seen = None, [np.empty(0, np.uint64)] + [np.empty(0, np.int64)] * 2  # code, document, place
     for batch in batches:
         is_path = batch.column("codes").is_null()
         if is_path.true_count:
@@ -117,8 +116,8 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = batch.column("key").to_numpy()
         codes = batch.column("codes")
         bounds = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset:codes.offset + len(codes) + 1]
-        flat = np.frombuffer(codes.buffers()[2], np.uint8)[bounds[0]:bounds[-1]].view(np.uint32)
-        n = np.diff(bounds) // 4
+        flat = np.frombuffer(codes.buffers()[2], np.uint8)[bounds[0]:bounds[-1]].view(np.uint64)
+        n = np.diff(bounds) // 8
         inner = np.arange(len(flat)) - np.repeat(np.cumsum(n) - n, n)
         group = np.repeat(np.cumsum(np.append(0, keys[1:] != keys[:-1])), n)
         doc = np.repeat(_ids(batch.column("doc_id")), n)
@@ -127,13 +126,13 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if old:
             flat, doc, at = (np.concatenate(x) for x in zip(seen, (flat, doc, at)))
             group = np.concatenate([np.zeros(old, np.int64), group])
-        first = _first_places(group.astype(np.uint64) << np.uint64(32) | flat.astype(np.uint64))
+        first = _first_places(flat)  # whole hashes: equal ones have equal keys
         again = (doc[first] != doc) | (at[first] != at)
         again[:old] = False
         rep = np.flatnonzero(again)
         yield _paths(doc[rep], at[rep], doc[first[rep]], at[first[rep]])
         last = np.flatnonzero((group == group[-1]) & (first == np.arange(len(first))))
-        seen_key, seen = keys[-1], [flat[last].astype(np.int64), doc[last], at[last]]
+        seen_key, seen = keys[-1], [flat[last], doc[last], at[last]]
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:

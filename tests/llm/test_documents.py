@@ -7,10 +7,12 @@ import collections
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastemap.llm import quality_classifier
+from tastemap.llm import quality_classifier, substrings
 from tastemap.llm.contamination import contaminated_documents
 from tastemap.llm.licenses import license_labels
 from tastemap.llm.mixing import mix_sources, source_targets
@@ -86,6 +88,19 @@ def test_repeated_spans_equal_brute_force(docs, rows, empty):
     assert remove_repeated_spans(empty).count() == 0
 
 
+def test_windows_around_a_common_phrase_stay_apart(monkeypatch):
+    """Windows whose hashes differ in their lower half only are still different."""
+    whole = substrings.gram_hashes
+    monkeypatch.setattr(substrings, "gram_hashes", lambda words, n: whole(words, n) & np.uint64(0xFFFFFFFF))
+    phrase = " ".join(f"common{i}" for i in range(15))
+    texts = [" ".join([*(f"a{d}x{i}" for i in range(15)), phrase, *(f"b{d}x{i}" for i in range(15))]) for d in range(40)]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [d], "text": [t]}) for d, t in enumerate(texts)]
+    rows = pa.Table.from_batches(substrings._cut(20, 6)(iter(batches)))
+    rows = rows.sort_by([("key", "ascending"), ("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
+    assert len(set(rows["key"].to_pylist())) < len(rows)
+    assert sum(found.num_rows for found in substrings._match(iter(rows.to_batches()))) == 0
+
+
 def test_contamination_equals_brute_force(spark, docs, rows, empty):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     items = [(1, rows[7][1]), (2, "of the mit license"), (3, None), (4, "..."), (5, "é"), (None, "w1 w2"), (1, rows[8][1])]
