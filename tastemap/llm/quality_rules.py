@@ -2,12 +2,15 @@
 
 The share of character classes and of common words in a document is compared
 with the mean of its language by Jensen-Shannon distance.  Tables of symbols,
-shouting and word lists lie far from it; prose of any topic lies near.
+shouting and word lists lie far from it; prose of any topic lies near.  How far is
+too far follows from the spread of the distances within each language.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +36,16 @@ class QualityLimits:
     """When a document is rejected.
 
     The two distances add up to at most 2.  Short texts lie farther from the mean
-    by chance, as one over the root of their length, and get that much slack.
+    by chance, as one over the root of their length, and get that much slack.  What
+    is left may pass the median of its language by ``max_spreads`` standard deviations,
+    estimated from the median deviation, which a few unusual texts hardly move.
     """
 
     min_words: int = 50
     max_repeat_share: float = 0.5
-    max_distance: float = 0.4
+    max_spreads: float = 5.0
+    #: Least spread, for languages with few texts or many copies.
+    min_spread: float = 0.02
     slack: float = 1.6
     #: Shorter texts are not compared with their language.
     min_compared_words: int = 50
@@ -118,7 +125,8 @@ def language_references(shares: DataFrame, limits: QualityLimits = QualityLimits
     return {r["_language"]: (r["classes"], [x for x in r["usual"] if x is not None]) for r in rows}
 
 
-def _verdicts(df: DataFrame, references: References, limits: QualityLimits) -> DataFrame:
+def _distances(df: DataFrame, references: References, limits: QualityLimits) -> DataFrame:
+    """Add class_distance, word_distance and their sum without the slack for short texts."""
     def reference(k: int) -> Column:
         known = [x for name, v in references.items()
                  for x in (F.lit(name), F.array(*map(F.lit, v[k])).cast("array<double>"))]
@@ -129,11 +137,42 @@ def _verdicts(df: DataFrame, references: References, limits: QualityLimits) -> D
     df = with_values(
         df, class_distance=F.when(compared, _distance(F.col("_classes"), F.col("_class_reference"))),
         word_distance=F.when(compared & (F.size("_word_reference") > 0),
-                             _distance(F.col("_usual"), F.col("_word_reference"))),
-        base_failed=(F.col("n_words") < limits.min_words)
+                             _distance(F.col("_usual"), F.col("_word_reference"))))
+    return with_values(df, _beyond=F.col("class_distance") + F.coalesce("word_distance", F.lit(0.0))
+                       - limits.slack / F.sqrt("n_words"))
+
+
+def _median(counts: list[tuple[int, int]]) -> int:
+    """Lower median of values given with their counts."""
+    counts = sorted(counts)
+    total = list(accumulate(n for _, n in counts))
+    return counts[bisect_left(total, total[-1] / 2)][0]
+
+
+def distance_limits(shares: DataFrame, references: References, limits: QualityLimits = QualityLimits()) -> dict[str, float]:
+    """The largest distance that is kept in each language, from all documents long enough.
+
+    Medians are read from counts of distances in steps of a thousandth, which are
+    few for any number of documents."""
+    steps = (_distances(shares, references, limits).where(F.col("_beyond").isNotNull())
+             .groupBy("_language", F.round(F.col("_beyond") * 1000).cast("int").alias("step")).count().collect())
+    found = {}
+    for language in {r["_language"] for r in steps}:
+        counts = [(r["step"], r["count"]) for r in steps if r["_language"] == language]
+        middle = _median(counts)
+        spread = 1.4826 * _median([(abs(step - middle), n) for step, n in counts]) / 1000  # of a normal distribution
+        found[language] = middle / 1000 + limits.max_spreads * max(spread, limits.min_spread)
+    return found
+
+
+def _verdicts(df: DataFrame, shares: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Judge ``df`` by the references and limits that follow from ``shares``."""
+    references = language_references(shares, limits)
+    most = [F.lit(x) for pair in distance_limits(shares, references, limits).items() for x in pair]
+    far = F.col("_beyond") > F.create_map(*most)[F.col("_language")] if most else F.lit(False)
+    df = with_values(
+        _distances(df, references, limits), base_failed=(F.col("n_words") < limits.min_words)
         | (F.col("n_repeat_words") > F.col("n_words") * limits.max_repeat_share))
-    distance = F.col("class_distance") + F.coalesce("word_distance", F.lit(0.0))
-    far = distance > limits.max_distance + limits.slack / F.sqrt("n_words")
     return with_values(df, kept=~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
 
 
@@ -155,7 +194,7 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", key:
         "_in0", "_language", "_classes", "_usual", *VERDICT[:5])
     shared_dir(docs.sparkSession)
     shares = shares.checkpoint()  # a few numbers for each document, read twice
-    return _verdicts(shares, language_references(shares, limits), limits).select(
+    return _verdicts(shares, shares, limits).select(
         F.col("_in0").alias(key), *VERDICT)
 
 
@@ -163,5 +202,5 @@ def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang",
               limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with their own columns only."""
     named = _shares(_named(docs, text, lang))
-    judged = _verdicts(_counts(named), language_references(named, limits), limits)
+    judged = _verdicts(_counts(named), named, limits)
     return judged.where("kept").select(*[F.col(f"_in{i}").alias(c) for i, c in enumerate(docs.columns)])

@@ -161,6 +161,13 @@ def test_quality_counts_equal_brute_force(docs, rows, empty):
     assert judge_quality(empty).count() == keep_good(empty).count() == 0
 
 
+def test_quality_rejects_unusual_texts_on_labels(spark, data_root):
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    judged = judge_quality(documents).where("not base_failed").join(labels, "doc_id")
+    kept = {r["quality"]: r["kept"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.99 and kept[0] < 0.1
+
+
 def test_licenses(spark, empty):
     texts = [None, "", "MIT License", "mit license mit license", "x General-Public license apache LICENSE", "mit a license",
              "Permission is hereby granted, free of charge, to any other person obtaining a copy of this software and "
