@@ -101,6 +101,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
         done.append(met.where(F.col("extra").isNotNull()))
         units = met.where(F.col("extra").isNull())
         most = units.groupBy("source_no").count().agg(F.max("count")).first()[0]
+        if most is None:  # every fraction was rounded on the way
+            break
         if most == 1:  # one for each source: chance decides
             done.append(units.withColumn("extra", (_draw(-1) < F.col("p")).cast("int")))
             break
@@ -120,8 +122,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                     max_repeat: float = MAX_REPEAT) -> DataFrame:
     """The mix itself: each document as often as ``mix_sources`` takes it.  Rows that
     share a doc_id are taken equally often."""
-    copies = join_side(mix_sources(docs, weights, max_repeat).groupBy(F.col("doc_id").alias("taken_id"))
-                       .agg(F.max("copies").cast("int").alias("taken_copies")).where("taken_copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .withColumn("taken_copies", F.explode(F.array_repeat(F.lit(1), F.col("taken_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    copies = join_side(mix_sources(docs, weights, max_repeat).groupBy(F.col("doc_id").alias("_taken"))
+                       .agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0"))
+    named = docs.toDF(*[f"_in{i}" for i in range(len(docs.columns))])  # so that no column can clash
+    taken = named.join(copies, F.col(f"_in{docs.columns.index('doc_id')}").eqNullSafe(F.col("_taken")))
+    return (taken.withColumn("_copies", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
+            .select(*[F.col(f"_in{i}").alias(c) for i, c in enumerate(docs.columns)]))
