@@ -83,20 +83,25 @@ def _counts(docs: DataFrame) -> DataFrame:
     """Add n_dup_lines and n_repeat_words to documents with shares.
 
     Each three-word window is one number: its hash, with the lowest bits replaced
-    by its position.  Sorted, equal windows are neighbours.  At least 44 bits of
-    hash are left for a text of a million words, 54 for one of a thousand.
+    by its position.  Sorted, equal windows are neighbours.  The few windows that seem
+    to repeat are then sorted once more by their whole hashes, so that the length of a
+    text doesn't matter.
     """
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     docs = with_values(docs, _codes=F.transform("_words", lambda w: F.xxhash64(w)), _lines=lines,
                        _mask=F.expr("-shiftleft(1L, length(bin(n_words)))"))
-    window = lambda c, i: F.xxhash64(c, F.get("_codes", i + 1), F.get("_codes", i + 2)).bitwiseAND(
-        F.col("_mask")).bitwiseOR(i.cast("long"))
+    window = lambda i: F.xxhash64(F.get("_codes", i), F.get("_codes", i + 1), F.get("_codes", i + 2))
+    packed = lambda _, i: window(i).bitwiseAND(F.col("_mask")).bitwiseOR(i.cast("long"))
     docs = with_values(docs, _windows=F.sort_array(F.slice(
-        F.transform("_codes", window), 1, F.greatest(F.size("_codes") - 2, F.lit(0)))))
+        F.transform("_codes", packed), 1, F.greatest(F.size("_codes") - 2, F.lit(0)))))
     same = lambda a, b: F.coalesce(a.bitwiseXOR(b).bitwiseAND(F.col("_mask")) == 0, F.lit(False))
     again = F.filter("_windows", lambda w, i: same(w, F.get("_windows", i + 1)) | same(w, F.get("_windows", i - 1)))
+    docs = with_values(docs, _places=F.transform(again, lambda w: w.bitwiseAND(-F.col("_mask") - 1)))
+    docs = with_values(docs, _again=F.sort_array(F.transform(
+        "_places", lambda at: F.struct(window(at.cast("int")).alias("hash"), at.alias("at")))))
+    whole = lambda w, i: F.coalesce(w["hash"] == F.get("_again", i)["hash"], F.lit(False))
     docs = with_values(docs, _at=F.sort_array(F.transform(
-        again, lambda w: w.bitwiseAND(-F.col("_mask") - 1))))
+        F.filter("_again", lambda w, i: whole(w, i + 1) | whole(w, i - 1)), lambda w: w["at"])))
     return with_values(
         docs, n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         n_repeat_words=F.aggregate(
