@@ -91,10 +91,13 @@ _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
 _DOT = rf"(?:{_OPEN}dot{_CLOSE}|\sdot\s)"
 _LABEL = r"[A-Za-z0-9-]+"
 _DOMAIN = rf"{_LABEL}{_DOT}{_LABEL}"
+#: Where "at" and "dot" are plain words, only a domain with one of these endings counts: prose has both words too.
+_ENDING = "(?:com|org|net|edu|gov|mil|info|biz|io|app|dev|eu|uk|de|fr|es|it|nl|ch|pl|ru|cn|jp|br|ca|au|example|test)"
+_PLAIN_DOMAIN = rf"(?:{_LABEL}{_DOT})+{_ENDING}\b"
 #: What is rewritten: "at" before a domain, "dot" between names or numbers, "plus" before a number, and
 #: spelled digits, joined where they follow each other.  The finders decide what the result is.
 _DISGUISE = re.compile(
-    rf"(?P<at>(?<=[A-Za-z0-9._%+-])(?:{_OPEN}at{_CLOSE}(?={_DOMAIN}|{_LABEL}\.{_LABEL})|\sat\s(?={_DOMAIN})))"
+    rf"(?P<at>(?<=[A-Za-z0-9._%+-])(?:{_OPEN}at{_CLOSE}(?={_DOMAIN}|{_LABEL}\.{_LABEL})|\sat\s(?={_PLAIN_DOMAIN})))"
     rf"|(?P<dot>(?<=[A-Za-z0-9_%+-]){_DOT}(?=[A-Za-z0-9]))"
     rf"|(?P<plus>\bplus\s(?={_DIGIT}\b|[1-9][0-9]{{0,2}}\b))"
     rf"|\b(?P<digit>{_DIGIT})\b(?:[\s,-]{{1,2}}(?={_DIGIT}\b))?", re.IGNORECASE | re.ASCII)

@@ -55,6 +55,8 @@ def test_mixed_disguises_are_found_whole():
 def test_prose_is_left_alone():
     text = "We met at noon. One or two dots at home; one two three. The dot at the end"
     assert not any(personal_spans(text)[1].values())
+    assert masked("Please look at polka dot dresses today") == "Please look at polka dot dresses today"
+    assert masked("ask jo at shop dot example dot org today") == "ask <email> today"
 
 
 def test_masking_and_empty_texts():
