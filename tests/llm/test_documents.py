@@ -192,6 +192,16 @@ def test_mixing_reaches_targets(spark, docs, rows, empty):
     assert mix_sources(docs).count() == len(rows) and mix_sources(empty).count() == 0
 
 
+@pytest.mark.parametrize("rows", [
+    [(i, "a few words", "web") for i in range(30)],
+    [(i, None, f"s{i % 3}") for i in range(9)] + [(9, " ", "s1")],
+    [(i, "word " * (100 if i < 3 else 1), "big" if i < 3 else f"s{i}") for i in range(12)]])
+def test_mixing_ends_when_no_fraction_is_left(spark, rows):
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.doc_id for r in mix) == [i for i, *_ in rows]
+    assert sum(r["copies"] * r["size"] for r in mix) <= sum(r["size"] for r in mix) + 100
+
+
 def test_urls(spark):
     urls = {1: "http://A.Example.NET/en/x?q", 2: "https://b.net", 3: "https://b.net/", 4: None, 5: "no scheme",
             6: "http://x.example.com/de/#a", 7: "http://w.org/fr/", 8: "http://bad.com/a", 9: "http://good.com/a"}
