@@ -28,11 +28,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep one document of each group of near copies: the one with the smallest id."""
     groups = near_duplicate_groups(docs).groupBy(F.col("doc_id").alias("known_id")).agg(
         F.min("component_id").alias("component_id"), F.count("*").alias("n"))
-    known = docs["doc_id"].eqNullSafe(F.col("known_id"))
+    known = lambda side: docs["doc_id"].eqNullSafe(side["known_id"])
     found = join_side(groups.where(~F.col("known_id").eqNullSafe(F.col("component_id")) | (F.col("n") > 1)))
     repeated = found.where(F.col("known_id").eqNullSafe(F.col("component_id")))
-    return docs.join(found, known, "left_anti").unionByName(
-        docs.join(repeated, known, "left_semi").dropDuplicates(["doc_id"]))  # rows that share an id
+    return docs.join(found, known(found), "left_anti").unionByName(
+        docs.join(repeated, known(repeated), "left_semi").dropDuplicates(["doc_id"]))  # rows that share an id
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
