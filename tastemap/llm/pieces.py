@@ -21,9 +21,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.tokens import slices
+from tastemap.llm.tokens import list_slices, slices
 
 SPACE = "▁"  # stands for a space inside pieces
+#: Bytes of text that are encoded and ids that are decoded at a time.
+TEXT_SLICE, ID_SLICE = 2 << 20, 1 << 19
 _NEVER = np.iinfo(np.int64).max
 _CODE_POINTS = 0x110000
 
@@ -272,7 +274,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, add_end: bool = True) -> D
     end = np.full(1 if add_end else 0, model.end_id, np.int32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b)):
+        for part in (p for b in batches for p in slices(b, size=TEXT_SLICE)):
             ids, bounds = encode_texts(model, part.column("text").to_pylist())
             ids = np.insert(ids, np.repeat(bounds[1:], len(end)), np.tile(end, part.num_rows))
             bounds = bounds + len(end) * np.arange(len(bounds))
@@ -304,7 +306,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     size = len(model.texts)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (p for b in batches for p in list_slices(b, "piece_ids", ID_SLICE)):
             lists = batch.column("piece_ids").fill_null(pa.scalar([], batch.column("piece_ids").type))
             ids = lists.flatten().fill_null(model.end_id).to_numpy(zero_copy_only=False)
             ids = np.where((ids >= 0) & (ids < size), ids, model.end_id)

@@ -56,15 +56,24 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about SLICE_BYTES of text, or one longer text."""
+def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``size`` bytes of text, or one longer text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    yield from _cut(batch, sizes, size)
+
+
+def _cut(batch: pa.RecordBatch, sizes: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    part = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows] if batch.num_rows else [0]
     for begin, end in zip(cuts, cuts[1:]):
         yield batch.slice(begin, end - begin)
 
 
+def list_slices(batch: pa.RecordBatch, values: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``size`` list elements, or one longer list."""
+    yield from _cut(batch, pc.fill_null(pc.list_value_length(batch.column(values)), 0).to_numpy(zero_copy_only=False), size)
+
+
 def words_of(texts: pa.Array, between: np.ndarray, lower: bool) -> Words:
     """Hash the words of each text; null has no words.  ``lower`` folds A-Z only."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
