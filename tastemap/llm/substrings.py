@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.llm.tokens import (WHITE_SPACE, binary_array, gram_hashes, run_starts, slices,
+from tastemap.llm.tokens import (TABLE_SLOTS, WHITE_SPACE, binary_array, gram_hashes, run_starts, slices,
                                  sliding, within_text, words_of)
+from tastemap.session import materialize
 
 WINDOW = 20
 SEED = 6
@@ -185,10 +186,21 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, seed: int = SEE
     Returns one row for each row of ``docs``: doc_id, text (the words kept, joined
     by one space), n_words and n_removed.  A null text gives an empty one.  Other
     columns of ``docs`` are left out.
+
+    Only documents that may have a span travel to meet their spans; a bit table of fixed
+    size tells most of the others apart, and may send some too many.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = (repeated_spans(docs, window, seed).groupBy(F.col("doc_id").alias("span_id"))
-             .agg(F.collect_list(F.struct("start", "n_words")).alias("spans")))
-    return (docs.join(spans, F.col("doc_id").eqNullSafe(F.col("span_id")), "left")
-            .select("doc_id", "text", "spans")
+    spans = materialize(repeated_spans(docs, window, seed).groupBy(F.col("doc_id").alias("span_id"))
+                        .agg(F.collect_list(F.struct("start", "n_words")).alias("spans")), "repeated-spans")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(TABLE_SLOTS))
+    bits = (spans.select(F.pmod(F.xxhash64("span_id"), F.lit(TABLE_SLOTS)).alias("slot"))
+            .groupBy((F.col("slot") / 64).cast("int").alias("block"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")))
+    marked = (docs.withColumn("slot", slot).withColumn("block", (F.col("slot") / 64).cast("int"))
+              .join(F.broadcast(bits), "block", "left")  # at most TABLE_SLOTS / 64 rows
+              .withColumn("has_spans", F.expr("coalesce(getbit(bits, cast(slot % 64 as int)), 0) = 1")))
+    found = marked.where("has_spans").join(spans, F.col("doc_id").eqNullSafe(F.col("span_id")), "left")
+    others = marked.where("not has_spans").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return (found.select("doc_id", "text", "spans").unionByName(others.select("doc_id", "text", "spans"))
             .mapInArrow(_keep, "doc_id long, text string, n_words long, n_removed long"))
