@@ -57,3 +57,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
                                                     F.col("v").alias("component"))
     roots = stars.select("g", F.col("component").alias("node"), "component").distinct()
     return stars.unionByName(roots).distinct()
+
+
+def components_by_level(edges: DataFrame, n_levels: int) -> DataFrame:
+    """Components of growing graphs: an edge of ``level`` t is there from level t on.
+
+    ``edges``: g, u, v, level (0 .. n_levels - 1).  Returns g, node and labels, whose element
+    t is the node's component (its least node) at level t; nodes without edges are not listed.
+
+    The levels are halved like in a binary search, all halves at once.  The components of the
+    middle level are found first.  Edges below it go on among the same nodes, those above it
+    between whole components, so every edge takes part once in each of log2(n_levels) steps.
+    """
+    width = 1 << n_levels.bit_length()  # a range has width - 1 levels: its middle and two halves
+    key = lambda df: df.select((F.col("g") * width).cast("int").alias("g"), "u", "v", "level")
+    edges, half, steps = materialize(key(edges), "level-edges"), width // 2 - 1, []
+    while True:
+        middle = F.col("g") % width + half
+        found = materialize(connected_components(edges.where(F.col("level") <= middle)), "level-components")
+        steps.append((edges, found, half))
+        if half == 0:
+            break
+        end = lambda name: found.select("g", F.col("node").alias(name), F.col("component").alias(f"_{name}"))
+        above = (edges.where(F.col("level") > middle).join(end("u"), ["g", "u"], "left").join(end("v"), ["g", "v"], "left")
+                 .select((F.col("g") + half + 1).alias("g"), F.coalesce("_u", "u").alias("u"),
+                         F.coalesce("_v", "v").alias("v"), "level").where("u <> v"))
+        edges = materialize(edges.where(F.col("level") < middle).unionByName(above), "level-edges")
+        half //= 2
+    labels = None
+    for edges, found, half in reversed(steps):
+        nodes = edges.select("g", F.col("u").alias("node")).union(edges.select("g", "v")).distinct()
+        nodes = nodes.join(found, ["g", "node"], "left").withColumn("component", F.coalesce("component", "node"))
+        parts = [F.array("component")]
+        if labels is not None:
+            below = labels.select("g", "node", F.col("labels").alias("_below"))
+            above = labels.select((F.col("g") - half - 1).alias("g"), F.col("node").alias("component"),
+                                  F.col("labels").alias("_above"))
+            nodes = nodes.join(below, ["g", "node"], "left").join(above, ["g", "component"], "left")
+            parts = [F.coalesce("_below", F.array_repeat("node", half)), *parts,
+                     F.coalesce("_above", F.array_repeat("component", half))]
+        labels = materialize(nodes.select("g", "node", F.concat(*parts).alias("labels")), "level-labels")
+    return labels.select((F.col("g") / width).cast("int").alias("g"), "node", F.slice("labels", 1, n_levels).alias("labels"))

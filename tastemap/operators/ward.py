@@ -1,23 +1,25 @@
 """Ward hierarchical clustering as rounds of reciprocal-nearest-neighbour merges.
 
-Ward's criterion is reducible, so every pair of clusters that are each
-other's nearest neighbour can merge in the same round without changing the
-tree (Murtagh, 1983).  Each round:
-
-1. every live cluster finds its nearest live cluster under the Ward height
-   sqrt(2 na nb / (na + nb)) * |ca - cb| (ties to the smaller key), by a
-   blocked all-pairs kernel that returns one candidate per cluster and block
-   pair;
-2. reciprocal pairs merge into a cluster with the summed size and the
-   size-weighted centroid;
-3. the live table is written to the shared folder, cutting the lineage.
+Ward's criterion is reducible: every pair of clusters that are each other's nearest
+neighbour can merge in the same round without changing the tree (Murtagh, 1983), and a
+merged cluster is never nearer to a third one than its parts were.  So the table of live
+clusters keeps each one's nearest neighbour.  Each round:
+
+1. clusters without a known neighbour (new ones, and those whose neighbour merged) look
+   for the nearest live cluster under the Ward height sqrt(2 na nb / (na + nb)) * |ca - cb|,
+   ties to the smaller key, by a blocked kernel that returns one candidate per cluster and
+   block pair;
+2. reciprocal pairs merge into a cluster with the summed size and the size-weighted centroid;
+3. both tables are written to the shared folder, cutting the lineage.
+
+Once the live clusters fit one block, one task merges the rest.
 
 Cluster keys are ``round * n + least leaf``, unique for the whole run.  At
 the end merges are numbered by increasing height (children first on ties):
 the i-th merge creates node n + i; leaves are 0 .. n-1 in ascending id order.
 
-Cost per round is quadratic in the live clusters; for large tables,
-:func:`ward_microclusters` links weighted micro-clusters instead.
+A round compares the clusters that look for a neighbour with all live ones; for large
+tables, :func:`ward_microclusters` links weighted micro-clusters instead.
 """
 
 from __future__ import annotations
@@ -27,92 +29,131 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.operators.blocks import all_pair_blocks, cogroup_pairs, row_chunks
+from tastemap.operators.blocks import DEFAULT_MAX_BLOCK, cogroup_pairs, pair_blocks, row_chunks
 from tastemap.operators.ranking import dense_ids, global_rank
 from tastemap.session import materialize, shared_dir
 
 
+def _heights(a: np.ndarray, na: np.ndarray, b: np.ndarray, nb: np.ndarray) -> np.ndarray:
+    """Ward heights between clusters of given centroids and sizes."""
+    acc = np.zeros((len(a), len(b)))
+    for j in range(a.shape[1]):
+        diff = a[:, j][:, None] - b[:, j][None, :]
+        acc += diff * diff
+    return np.sqrt(2.0 * na[:, None] * nb[None, :] / (na[:, None] + nb[None, :])) * np.sqrt(acc)
+
 
 def _nn_kernel(cols: list[str]):
     def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"key": [], "nn": [], "h": []})
-        a = left[cols].to_numpy(dtype=float)
-        b = right[cols].to_numpy(dtype=float)
-        na = left["size"].to_numpy(dtype=float)
-        nb = right["size"].to_numpy(dtype=float)
-        ka = left["key"].to_numpy()
-        kb = right["key"].to_numpy()
-        keys, nns, hs = [], [], []
+        right = right.sort_values("key")  # argmin takes the first: ties go to the smallest key
+        a, b = left[cols].to_numpy(float), right[cols].to_numpy(float)
+        na, nb = left["size"].to_numpy(float), right["size"].to_numpy(float)
+        ka, kb = left["key"].to_numpy(), right["key"].to_numpy()
+        found = []
         for sl in row_chunks(len(a)):
-            acc = np.zeros((sl.stop - sl.start, len(b)))
-            for j in range(a.shape[1]):
-                diff = a[sl, j][:, None] - b[:, j][None, :]
-                acc += diff * diff
-            w = 2.0 * na[sl][:, None] * nb[None, :] / (na[sl][:, None] + nb[None, :])
-            h = np.sqrt(w) * np.sqrt(acc)
+            h = _heights(a[sl], na[sl], b, nb)
             h[ka[sl][:, None] == kb[None, :]] = np.inf
-            # Least height, ties to the smallest key: sort keys once, take argmin.
-            order = np.argsort(kb, kind="stable")
-            hs_sorted = h[:, order]
-            best = np.argmin(hs_sorted, axis=1)
-            keys.append(ka[sl])
-            nns.append(kb[order][best])
-            hs.append(hs_sorted[np.arange(len(best)), best])
-        return pd.DataFrame({"key": np.concatenate(keys), "nn": np.concatenate(nns),
-                             "h": np.concatenate(hs)})
+            best = h.argmin(axis=1)
+            found.append(pd.DataFrame({"key": ka[sl], "nn": kb[best], "h": h[np.arange(len(best)), best]}))
+        return pd.concat(found, ignore_index=True)
     return kernel
 
 
-def _nearest(live: DataFrame, cols: list[str], n_live: int) -> DataFrame:
-    left, right = all_pair_blocks(live, "key", n_live)
-    cand = cogroup_pairs(left, right, _nn_kernel(cols), "key long, nn long, h double")
-    return (cand.where(F.col("h") < F.lit(float("inf")))
-            .groupBy("key").agg(F.min(F.struct("h", "nn")).alias("b"))
-            .select("key", F.col("b.nn").alias("nn"), F.col("b.h").alias("h")))
-
-
-def ward_merges(nodes: DataFrame, cols: list[str]) -> tuple[DataFrame, int]:
+def _with_neighbours(live: DataFrame, cols: list[str], n_live: int, max_block: int) -> DataFrame:
+    """Find the nearest neighbour of the clusters that have none."""
+    own = ["key", "leaf", "size", "top", *cols]
+    seeking = live.where("nn is null")
+    left, right = pair_blocks(seeking.select("key", "size", *cols), live.select("key", "size", *cols), "key",
+                              seeking.count(), n_live, max_block)
+    found = (cogroup_pairs(left, right, _nn_kernel(cols), "key long, nn long, h double")
+             .where(F.col("h") < F.lit(float("inf"))).groupBy("key").agg(F.min(F.struct("h", "nn")).alias("best"))
+             .select("key", "best.nn", "best.h"))
+    return live.where("nn is not null").unionByName(
+        seeking.select(*own).join(found, "key").select(*own, "nn", "h"))
+
+
+_MERGE = "new long, ka long, kb long, h double, size double, round long"
+
+
+def _finish(cols: list[str], n: int, rnd: int):
+    """Merge all clusters of one table, always the pair of the least height."""
+    def merge(live: pd.DataFrame) -> pd.DataFrame:
+        live = live.sort_values("key")
+        x, size, key = live[cols].to_numpy(float), live["size"].to_numpy(float), live["key"].to_numpy().copy()
+        leaf, top = live["leaf"].to_numpy().copy(), live["top"].to_numpy(float).copy()
+        x, size, alive = x.copy(), size.copy(), np.ones(len(live), bool)
+        h = np.vstack([_heights(x[sl], size[sl], x, size) for sl in row_chunks(len(x))])
+        np.fill_diagonal(h, np.inf)
+        near = h.argmin(axis=1)
+        least = h[np.arange(len(h)), near]
+        merges = []
+        for step in range(1, len(live)):
+            a = int(least.argmin())
+            b = int(near[a])
+            leaf[a], top[a] = min(leaf[a], leaf[b]), max(least[a], top[a], top[b])
+            new = (rnd + step) * n + leaf[a]
+            merges.append((new, min(key[a], key[b]), max(key[a], key[b]), top[a], size[a] + size[b], rnd + step))
+            x[a] = (x[a] * size[a] + x[b] * size[b]) / (size[a] + size[b])
+            size[a], key[a], alive[b] = size[a] + size[b], new, False
+            h[b], h[:, b], least[b] = np.inf, np.inf, np.inf
+            h[a] = np.where(alive, _heights(x[a:a + 1], size[a:a + 1], x, size)[0], np.inf)
+            h[a, a] = np.inf
+            h[:, a] = h[a]
+            again = np.flatnonzero(alive & ((near == a) | (near == b)))
+            again = np.union1d(again, [a])
+            near[again] = h[again].argmin(axis=1)
+            least[again] = h[again, near[again]]
+        return pd.DataFrame(merges, columns=["new", "ka", "kb", "h", "size", "round"])
+    return merge
+
+
+def ward_merges(nodes: DataFrame, cols: list[str], max_block: int = DEFAULT_MAX_BLOCK) -> tuple[DataFrame, int]:
     """Merge table of Ward linkage over weighted starting clusters.
 
     ``nodes``: leaf (0 .. n-1), size, and the centroid ``cols``.  Returns
     (merges, n) with merges: node, left, right, height, size.
     """
     shared_dir(nodes.sparkSession)
-    n = nodes.count()
-    live = nodes.select(F.col("leaf").cast("long").alias("key"), F.col("leaf").cast("long").alias("leaf"),
-                        F.col("size").cast("double").alias("size"),
-                        *[F.col(c).cast("double") for c in cols])
-    live = materialize(live, "ward-live")
-    merges = []
-    n_live = n
-    rnd = 0
-    while n_live > 1:
+    own = ["key", "leaf", "size", "top", *cols]
+    unknown = [F.lit(None).cast("long").alias("nn"), F.lit(None).cast("double").alias("h")]
+    live = materialize(nodes.select(
+        F.col("leaf").cast("long").alias("key"), F.col("leaf").cast("long").alias("leaf"),
+        F.col("size").cast("double").alias("size"), F.lit(0.0).alias("top"),  # height of its last merge
+        *[F.col(c).cast("double").alias(c) for c in cols], *unknown), "ward-live")
+    n = n_live = live.count()
+    merges, rnd = [], 0
+    while n_live > max_block:
         rnd += 1
-        nn = _nearest(live, cols, n_live)
-        pairs = (nn.alias("a").join(nn.alias("b"), (F.col("a.nn") == F.col("b.key"))
-                                    & (F.col("b.nn") == F.col("a.key")))
-                 .where(F.col("a.key") < F.col("b.key"))
-                 .select(F.col("a.key").alias("ka"), F.col("b.key").alias("kb"), F.col("a.h").alias("h")))
-        la = live.select(*[F.col(c).alias(f"a_{c}") for c in ["key", "leaf", "size"] + cols])
-        lb = live.select(*[F.col(c).alias(f"b_{c}") for c in ["key", "leaf", "size"] + cols])
-        joined = (pairs.join(la, F.col("ka") == F.col("a_key")).join(lb, F.col("kb") == F.col("b_key")))
-        size = F.col("a_size") + F.col("b_size")
-        leaf = F.least("a_leaf", "b_leaf")
-        merged = joined.select(
+        live = materialize(_with_neighbours(live, cols, n_live, max_block), "ward-live")
+        a, b = ([F.col(c).alias(f"{side}_{c}") for c in [*own, "nn", "h"]] for side in "ab")
+        pairs = live.select(*a).join(live.select(*b), (F.col("a_nn") == F.col("b_key")) & (F.col("b_nn") == F.col("a_key"))
+                                     & (F.col("a_key") < F.col("b_key")))
+        size, leaf = F.col("a_size") + F.col("b_size"), F.least("a_leaf", "b_leaf")
+        merged = materialize(pairs.select(
             (F.lit(rnd) * F.lit(n) + leaf).cast("long").alias("key"), leaf.alias("leaf"), size.alias("size"),
-            *[((F.col(f"a_{c}") * F.col("a_size") + F.col(f"b_{c}") * F.col("b_size")) / size).alias(c)
-              for c in cols],
-            F.col("ka"), F.col("kb"), F.col("h"), F.lit(rnd).alias("round"))
-        merged = materialize(merged, "ward-merged")
-        merges.append(merged.select(F.col("key").alias("new"), "ka", "kb", "h", "size", "round"))
-        done = merged.select(F.col("ka").alias("key")).unionByName(merged.select(F.col("kb").alias("key")))
-        live = materialize(live.join(done, "key", "left_anti")
-                           .unionByName(merged.select("key", "leaf", "size", *cols)), "ward-live")
-        n_live = live.count()
-    spark = nodes.sparkSession
+            F.greatest("a_h", "a_top", "b_top").alias("top"),
+            *[((F.col(f"a_{c}") * F.col("a_size") + F.col(f"b_{c}") * F.col("b_size")) / size).alias(c) for c in cols],
+            F.col("a_key").alias("ka"), F.col("b_key").alias("kb")), "ward-merged")
+        n_merged = merged.count()
+        if not n_merged:  # rounding errors between equal heights: look at all clusters again
+            live = live.select(*own, *unknown)
+            continue
+        merges.append(merged.select(F.col("key").alias("new"), "ka", "kb", F.col("top").alias("h"), "size",
+                                    F.lit(rnd).cast("long").alias("round")))
+        gone = merged.select(F.explode(F.array("ka", "kb")).alias("gone"))
+        lost = F.col("gone").isNotNull()
+        live = (live.join(gone, F.col("key") == F.col("gone"), "left_anti").join(gone, F.col("nn") == F.col("gone"), "left")
+                .select(*own, *[F.when(~lost, F.col(c)).alias(c) for c in ("nn", "h")])
+                .unionByName(merged.select(*own, *unknown)))
+        live = materialize(live, "ward-live")
+        n_live -= n_merged
+    if n_live > 1:  # at most max_block rows
+        merges.append(live.groupBy().applyInPandas(_finish(cols, n, rnd), _MERGE))
     if not merges:
-        return spark.createDataFrame([], "node bigint, left bigint, right bigint, height double, size bigint"), n
+        return nodes.sparkSession.createDataFrame(
+            [], "node bigint, left bigint, right bigint, height double, size bigint"), n
     allm = merges[0]
     for m in merges[1:]:
         allm = allm.unionByName(m)
@@ -139,8 +180,7 @@ def leaf_nodes(points: DataFrame, cols: list[str]) -> DataFrame:
 
 def ward_linkage(points: DataFrame, cols: list[str]) -> DataFrame:
     """The full merge tree: node, left, right, height, size."""
-    merges, _ = ward_merges(leaf_nodes(points, cols).drop("id"), cols)
-    return merges
+    return ward_merges(leaf_nodes(points, cols).drop("id"), cols)[0]
 
 
 def _top_ancestor(merges: DataFrame, n: int, n_keep: int | None = None,

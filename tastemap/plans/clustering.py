@@ -168,9 +168,17 @@ def density_search(spark: SparkSession, data_dir: str, radii_km: list[float], mi
     return labels, materialize(scored, "dbscan-grid-scores")
 
 
+def _best_setting(scored: DataFrame) -> DataFrame:
+    """The setting with the best score.  Scores closer than TIED are ties, which go to the
+    smallest radius, then to the smallest density."""
+    top = scored.agg(F.max("score").alias("_top"))
+    return (scored.join(F.broadcast(top), F.col("_top").isNull() | (F.col("score") >= F.col("_top") - TIED)).drop("_top")
+            .orderBy("eps_km", "min_samples").limit(1))
+
+
 def _first_best_marked(scored: DataFrame) -> DataFrame:
-    best = scored.orderBy(F.col("score").desc(), "eps_km", "min_samples").select("g").limit(1)
-    return (scored.join(best.withColumn("best", F.lit(True)), "g", "left")
+    best = _best_setting(scored).select("g", F.lit(True).alias("best"))
+    return (scored.join(best, "g", "left")
             .select("eps_km", "min_samples", "n_clusters", "n_noise", "score",
                     F.coalesce("best", F.lit(False)).alias("best")))
 
@@ -201,9 +209,7 @@ def dbscan_best_clusters(spark: SparkSession, data_dir: str,
     smallest density.  No rows when no setting finds two clusters.
     """
     labels, scored = density_search(spark, data_dir, radii_km, min_samples)
-    usable = scored.where((F.col("n_clusters") >= 2) & F.col("score").isNotNull())
-    top = usable.agg(F.max("score")).collect()[0][0]
-    best = usable.where(F.col("score") >= F.lit(top) - TIED).orderBy("eps_km", "min_samples").limit(1)
+    best = _best_setting(scored.where((F.col("n_clusters") >= 2) & F.col("score").isNotNull()))
     return labels.join(F.broadcast(best), "g").select("id", "cluster", "eps_km", "min_samples", "score")
 
 

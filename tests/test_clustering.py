@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastemap.operators import components as CC
 from tastemap.operators import density as DN
@@ -56,6 +57,40 @@ def test_ward_four_points(spark):
     assert flat == {"p0": 0, "p1": 0, "p2": 1, "p3": 1}
 
 
+def _plain_ward(x):
+    """Merge the pair of the least height until one cluster is left: the members of each merge and its height."""
+    live, merges = [(frozenset([i]), x[i], 1.0) for i in range(len(x))], []
+    while len(live) > 1:
+        h, i, j = min((np.sqrt(2 * a[2] * b[2] / (a[2] + b[2]) * ((a[1] - b[1]) ** 2).sum()), i, j)
+                      for i, a in enumerate(live) for j, b in enumerate(live[:i]))
+        (m, c, n), (o, d, k) = live[i], live[j]
+        live = [c for t, c in enumerate(live) if t not in (i, j)] + [(m | o, (c * n + d * k) / (n + k), n + k)]
+        merges.append((m | o, h))
+    return merges
+
+
+@pytest.mark.parametrize("max_block", [8, 2048])
+def test_ward_tree_matches_brute_force(spark, max_block):
+    x = np.random.default_rng(6).normal(size=(45, 2))
+    df = spark.createDataFrame([(i, 1.0, float(a), float(b)) for i, (a, b) in enumerate(x)],
+                               "leaf long, size double, a double, b double")
+    merges, n = WD.ward_merges(df, ["a", "b"], max_block)
+    members = {i: frozenset([i]) for i in range(n)}
+    got = {}
+    for m in sorted(merges.collect(), key=lambda m: m.node):
+        members[m.node] = members[m.left] | members[m.right]
+        assert m.size == len(members[m.node])
+        got[members[m.node]] = m.height
+    assert got == pytest.approx(dict(_plain_ward(x)))
+
+
+def test_ward_tree_of_many_copies(spark):
+    df = spark.createDataFrame([(i, 1.0, float(i % 3)) for i in range(40)], "leaf long, size double, a double")
+    merges = sorted(WD.ward_merges(df, ["a"], 8)[0].collect(), key=lambda m: m.node)
+    assert [m.node for m in merges] == list(range(40, 79)) and merges[-1].size == 40
+    assert all(max(m.left, m.right) < m.node for m in merges) and [m.height for m in merges[:37]] == [0.0] * 37
+
+
 def test_knn_curve_example(spark):
     rows = DN.knn_distance_curve(_points(spark, [0, 1, 10, 12]), ["x"], 2).orderBy("rank").collect()
     assert [r.k_dist for r in rows] == [1.0, 1.0, 2.0, 2.0]
@@ -124,6 +159,32 @@ def test_dbscan_matches_brute_force(spark):
     assert {r.id: r.is_core for r in got} == cores
 
 
+def test_many_densities_share_one_forest(spark):
+    rng = np.random.default_rng(9)
+    x = np.vstack([rng.normal(c, 0.4, (25, 2)) for c in (0, 3, 5)] + [rng.uniform(-2, 8, (25, 2))]).round(1)
+    ids = [f"q{i:03d}" for i in rng.permutation(len(x))]
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in zip(ids, x)], "id string, a double, b double")
+    settings = [(r, m) for r in (0.2, 0.35, 0.5, 0.8, 1.3, 2.0) for m in (3, 6, 40)][:-1]
+    got = DN.dbscan_many(df, ["a", "b"], settings, max_block=24).toPandas()
+    assert len(got) == len(settings) * len(x)
+    for g, (radius, density) in enumerate(settings):
+        mine = got[got.g == g]
+        clusters, cores = _brute_dbscan(x, ids, radius, density)
+        assert dict(zip(mine.id, mine.cluster)) == clusters
+        assert dict(zip(mine.id, mine.is_core)) == cores
+
+
+def test_components_by_level_match_each_level_alone(spark):
+    rng = np.random.default_rng(4)
+    edges = [(int(g), f"n{a:02d}", f"n{b:02d}", int(t)) for g, a, b, t in
+             zip(rng.integers(0, 2, 90), rng.integers(0, 60, 90), rng.integers(0, 60, 90), rng.integers(0, 5, 90)) if a != b]
+    df = spark.createDataFrame(edges, "g int, u string, v string, level int")
+    got = {(r.g, r.node): list(r.labels) for r in CC.components_by_level(df, 5).collect()}
+    for t in range(5):
+        alone = {(r.g, r.node): r.component for r in CC.connected_components(df.where(F.col("level") <= t)).collect()}
+        assert {k: v[t] for k, v in got.items()} == {k: alone.get(k, k[1]) for k in got}
+
+
 def test_kmeans_converged(spark):
     rng = np.random.default_rng(5)
     x = np.vstack([rng.normal(c, 0.5, (40, 2)) for c in (0, 4, 8)])
