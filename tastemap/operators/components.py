@@ -10,6 +10,8 @@ independent graphs (for example one per parameter setting) share one loop.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.unionByName(roots).distinct()
 
 
-def components_by_level(edges: DataFrame, n_levels: int) -> DataFrame:
+#: Edges that one task may hold, some tens of MB.
+FEW_EDGES = 1 << 18
+
+
+def _labels_of_few(n_levels: int):
+    """The labels of one graph whose edges fit one task: each level starts from the one before."""
+    def label(edges: pd.DataFrame) -> pd.DataFrame:
+        nodes, ends = np.unique(edges[["u", "v"]].to_numpy(object).ravel(), return_inverse=True)
+        ends, level = ends.reshape(-1, 2), edges["level"].to_numpy()
+        least, labels = np.arange(len(nodes)), []
+        for t in range(n_levels):
+            u, v = ends[level == t].T
+            while (least[u] != least[v]).any():
+                low = np.minimum(least[u], least[v])
+                np.minimum.at(least, least[u], low)
+                np.minimum.at(least, least[v], low)
+                while (least[least] != least).any():
+                    least = least[least]
+            labels.append(nodes[least])
+        return pd.DataFrame({"g": edges["g"].iloc[0], "node": nodes, "labels": list(np.array(labels, object).T)})
+    return label
+
+
+def components_by_level(edges: DataFrame, n_levels: int, few_edges: int = FEW_EDGES) -> DataFrame:
     """Components of growing graphs: an edge of ``level`` t is there from level t on.
 
     ``edges``: g, u, v, level (0 .. n_levels - 1).  Returns g, node and labels, whose element
@@ -68,7 +93,10 @@ def components_by_level(edges: DataFrame, n_levels: int) -> DataFrame:
     The levels are halved like in a binary search, all halves at once.  The components of the
     middle level are found first.  Edges below it go on among the same nodes, those above it
     between whole components, so every edge takes part once in each of log2(n_levels) steps.
+    Up to ``few_edges`` edges need no steps: one task labels all levels of a graph.
     """
+    if edges.count() <= few_edges:
+        return edges.groupBy("g").applyInPandas(_labels_of_few(n_levels), "g int, node string, labels array<string>")
     width = 1 << n_levels.bit_length()  # a range has width - 1 levels: its middle and two halves
     key = lambda df: df.select((F.col("g") * width).cast("int").alias("g"), "u", "v", "level")
     edges, half, steps = materialize(key(edges), "level-edges"), width // 2 - 1, []

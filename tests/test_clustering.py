@@ -179,7 +179,8 @@ def test_components_by_level_match_each_level_alone(spark):
     edges = [(int(g), f"n{a:02d}", f"n{b:02d}", int(t)) for g, a, b, t in
              zip(rng.integers(0, 2, 90), rng.integers(0, 60, 90), rng.integers(0, 60, 90), rng.integers(0, 5, 90)) if a != b]
     df = spark.createDataFrame(edges, "g int, u string, v string, level int")
-    got = {(r.g, r.node): list(r.labels) for r in CC.components_by_level(df, 5).collect()}
+    got = {(r.g, r.node): list(r.labels) for r in CC.components_by_level(df, 5, few_edges=0).collect()}
+    assert got == {(r.g, r.node): list(r.labels) for r in CC.components_by_level(df, 5).collect()}
     for t in range(5):
         alone = {(r.g, r.node): r.component for r in CC.connected_components(df.where(F.col("level") <= t)).collect()}
         assert {k: v[t] for k, v in got.items()} == {k: alone.get(k, k[1]) for k in got}
