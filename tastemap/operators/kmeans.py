@@ -13,13 +13,19 @@ For repeatable results the points are hash-partitioned on the id into the
 session's number of shuffle partitions and sorted inside them before the fit,
 since MLlib's seeded start depends on partition contents and order.
 Clusters are numbered 0, 1, ... by their least member id.
+
+To compare many k, :func:`fit_many` fits them together: a bounded sample gives each k its
+start, and every pass over the points then moves the centres of all k that still change.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -139,14 +145,128 @@ def kmeans(points: DataFrame, cols: list[str], k: int = 7, seed: int = 42,
     return with_clusters(points.select("id", *cols), cols, k, seed, out).select("id", out)
 
 
-def inertia(points: DataFrame, cols: list[str], centres: list[list[float]]) -> float:
-    """Sum of squared distances to the nearest centre."""
-    d = F.array(*[_sq_dist(cols, c) for c in centres])
-    return float(points.agg(F.sum(F.array_min(d))).collect()[0][0] or 0.0)
-
-
 def exact_single_cluster_inertia(points: DataFrame, cols: list[str]) -> float:
     """k = 1: n times the sum of the population variances."""
     row = points.agg(F.count(F.lit(1)).alias("n"),
                      *[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)]).collect()[0]
     return float(row["n"] * sum(row[f"v{i}"] or 0.0 for i in range(len(cols))))
+
+
+# ------------------------------------------------------------- many k at once
+
+#: Points that give each k its starting centres, and how many starts are tried on them.
+STARTING_POINTS, STARTS = 4096, 8
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of each row, ties to the lowest index, and its squared distance."""
+    d = sum((x[:, j, None] - centres[None, :, j]) ** 2 for j in range(x.shape[1]))
+    found = d.argmin(axis=1)
+    return found, d[np.arange(len(x)), found]
+
+
+def _start(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Starting centres: points far from each other (k-means++), moved to the means of the
+    sample while its cost falls; the best of STARTS tries."""
+    best, least = None, math.inf
+    for _ in range(STARTS):
+        centres = sample[rng.integers(len(sample))][None]
+        while len(centres) < k:
+            away = _nearest(sample, centres)[1]
+            centres = np.vstack([centres, sample[rng.choice(len(sample), p=away / away.sum())]])
+        cost = math.inf
+        while True:
+            found, away = _nearest(sample, centres)
+            if not away.sum() < cost:
+                break
+            cost = away.sum()
+            filled = np.unique(found)
+            centres = centres.copy()
+            centres[filled] = [sample[found == j].mean(axis=0) for j in filled]
+        if cost < least:
+            best, least = centres, cost
+    return best
+
+
+def _pass_over(points: DataFrame, cols: list[str], centres: dict[int, np.ndarray],
+               before: dict[int, np.ndarray]) -> pd.DataFrame:
+    """For every k and cluster: size, sums, points that moved since ``before``, squared
+    distances, and the point farthest from its centre.  One pass, whatever the number of k."""
+    sums = [f"s{i}" for i in range(len(cols))]
+
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch[cols].to_numpy(float)
+            for k, own in centres.items():
+                found, away = _nearest(x, own)
+                moved = found != _nearest(x, before[k])[0] if k in before else np.ones(len(x), bool)
+                for cluster in np.unique(found):
+                    mine = np.flatnonzero(found == cluster)
+                    far = mine[away[mine].argmax()]
+                    yield pd.DataFrame([[k, cluster, len(mine), moved[mine].sum(), away[mine].sum(), away[far],
+                                         x[far].tolist(), *x[mine].sum(axis=0)]],
+                                       columns=["k", "cluster", "n", "moved", "cost", "far", "at", *sums])
+
+    schema = "k int, cluster int, n long, moved long, cost double, far double, at array<double>, "
+    return (points.select(*cols).mapInPandas(part, schema + ", ".join(f"{c} double" for c in sums))
+            .groupBy("k", "cluster").agg(*[F.sum(c).alias(c) for c in ["n", "moved", "cost", *sums]],
+                                         F.max(F.struct("far", "at")).alias("far")).toPandas())
+
+
+def fit_many(points: DataFrame, cols: list[str], ks: list[int], seed: int = 42) -> dict[int, tuple[np.ndarray, float]]:
+    """Converged k-means centres and their cost (sum of squared distances) for every k.
+
+    A k above the number of distinct points gets one centre for each of them.  No points give
+    an empty result.
+    """
+    kinds = np.array(points.select(*cols).distinct().limit(max(ks)).collect(), float).reshape(-1, len(cols))
+    if not len(kinds):
+        return {}
+    picked = points.select("id", *cols).orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(STARTING_POINTS)
+    sample = np.array(picked.select(*cols).collect(), float).reshape(-1, len(cols))
+    if len(np.unique(sample, axis=0)) < len(kinds):  # copies fill the sample
+        sample = np.vstack([sample, kinds[np.lexsort(kinds.T)]])
+    centres = {k: _start(sample, min(k, len(kinds)), np.random.default_rng([seed, k])) for k in ks}
+    before, fitted, stalled = {}, {}, dict.fromkeys(ks, 0)
+    lowest = dict.fromkeys(ks, math.inf)
+    while centres:
+        found = _pass_over(points, cols, centres, before)
+        for k, rows in found.groupby("k"):
+            cost = rows["cost"].sum()
+            lowest[k], stalled[k] = min(lowest[k], cost), 0 if cost < lowest[k] else stalled[k] + 1
+            empty = np.setdiff1d(np.arange(len(centres[k])), rows["cluster"])
+            if not len(empty) and (rows["moved"].sum() == 0 or stalled[k] > MAX_STALLED):
+                fitted[k] = centres.pop(k), cost
+                continue
+            means = centres[k].copy()
+            means[rows["cluster"]] = rows[[f"s{i}" for i in range(len(cols))]].to_numpy() / rows["n"].to_numpy()[:, None]
+            far = sorted((tuple(f) for f in rows["far"]), reverse=True)
+            for j, (_, at) in zip(empty, far):
+                means[j] = at
+            before[k] = centres[k]
+            centres[k] = means
+    return fitted
+
+
+def with_many_clusters(points: DataFrame, cols: list[str], ks: list[int], seed: int = 42,
+                       out: str = "cluster_k") -> DataFrame:
+    """id, ``cols`` and one column of converged labels for each k, numbered by least member id."""
+    fitted = {k: centres for k, (centres, _) in fit_many(points, cols, ks, seed).items()}
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch[cols].to_numpy(float)
+            labels = np.column_stack([_nearest(x, fitted[k])[0] for k in ks])
+            yield batch.assign(_labels=list(labels.astype(np.int32)))
+
+    rows = points.select("id", *[F.col(c).cast("double").alias(c) for c in cols])
+    labelled = rows.mapInPandas(label, rows.withColumn("_labels", F.array(F.lit(0))).schema)
+    first = (labelled.select("id", F.posexplode("_labels").alias("i", "label")).groupBy("i", "label")
+             .agg(F.min("id").alias("first")).orderBy("i", "first").collect())
+    columns = []
+    for i, k in enumerate(ks):
+        order = [r["label"] for r in first if r["i"] == i]
+        numbers = F.array(*[F.lit(order.index(label) if label in order else None).cast("int")
+                            for label in range(max(order, default=0) + 1)])
+        columns.append(F.get(numbers, F.get("_labels", F.lit(i))).alias(f"{out}{k}"))
+    return labelled.select("id", *cols, *columns)

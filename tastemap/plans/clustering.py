@@ -69,20 +69,9 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(1, 20),
                  seed: int = 42) -> DataFrame:
     """Within-cluster sum of squares for k = 1 .. 19, to choose k by the elbow."""
     pts = std_points(spark, data_dir)
-    rows = []
-    for k in ks:
-        if k == 1:
-            rows.append((k, KM.exact_single_cluster_inertia(pts, STD_COLS)))
-        else:
-            rows.append((k, KM.inertia(pts, STD_COLS, KM.fit_centres(pts, STD_COLS, k, seed))))
-    return spark.createDataFrame(rows, "k int, inertia double")
-
-
-def _labelled_for_ks(pts: DataFrame, cols: list[str], ks: list[int], seed: int) -> DataFrame:
-    out = pts.select("id", *cols)
-    for k in ks:
-        out = KM.with_clusters(out, cols, k, seed, out=f"cluster_k{k}")
-    return out
+    costs = {k: cost for k, (_, cost) in KM.fit_many(pts, STD_COLS, [k for k in ks if k > 1], seed).items()}
+    single = KM.exact_single_cluster_inertia(pts, STD_COLS)
+    return spark.createDataFrame([(k, single if k == 1 else costs.get(k, 0.0)) for k in ks], "k int, inertia double")
 
 
 def kmeans_silhouette_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 21),
@@ -91,7 +80,7 @@ def kmeans_silhouette_sweep(spark: SparkSession, data_dir: str, ks: range = rang
     parts = []
     for name, pts, cols in (("std", std_points(spark, data_dir), STD_COLS),
                             ("pca", pca_points(spark, data_dir), PCA_COLS)):
-        labelled = materialize(_labelled_for_ks(pts, cols, list(ks), seed), "kmeans-sweep")
+        labelled = materialize(KM.with_many_clusters(pts, cols, list(ks), seed), "kmeans-sweep")
         sil = SI.silhouette_by_group(labelled, cols, [f"cluster_k{k}" for k in ks])
         ks_arr = F.array(*[F.lit(k) for k in ks])
         parts.append(sil.select(F.lit(name).alias("features"),
@@ -105,7 +94,7 @@ def kmeans_multi_k(spark: SparkSession, data_dir: str, ks: range = range(2, 9),
     """One label column per k = 2 .. 8 on the final features.  The silhouette
     of each k is written as a report table next to the job's outputs."""
     pts = pca_points(spark, data_dir)
-    labelled = materialize(_labelled_for_ks(pts, PCA_COLS, list(ks), seed), "kmeans-multi-k")
+    labelled = materialize(KM.with_many_clusters(pts, PCA_COLS, list(ks), seed), "kmeans-multi-k")
     sil = SI.silhouette_by_group(labelled, PCA_COLS, [f"cluster_k{k}" for k in ks])
     ks_arr = F.array(*[F.lit(k) for k in ks])
     report = sil.select(F.element_at(ks_arr, F.col("g") + 1).cast("int").alias("k"), "silhouette")

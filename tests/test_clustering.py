@@ -201,6 +201,35 @@ def test_kmeans_converged(spark):
     assert firsts == sorted(firsts)
 
 
+def test_many_k_converge_in_shared_passes(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    x = np.vstack([rng.normal(c, 0.8, (60, 2)) for c in (0, 3, 7, 12)])
+    df = spark.createDataFrame([(f"k{i:03d}", float(a), float(b)) for i, (a, b) in enumerate(x)],
+                               "id string, a double, b double").repartition(3)
+    monkeypatch.setattr(KM, "STARTING_POINTS", 40)  # the start must not settle the result
+    ks, passes = [1, 2, 4, 9], []
+    one_pass = KM._pass_over
+    monkeypatch.setattr(KM, "_pass_over", lambda *args: passes.append(sorted(args[2])) or one_pass(*args))
+    costs = {k: cost for k, (_, cost) in KM.fit_many(df, ["a", "b"], ks).items()}
+    assert passes[0] == ks and passes[-1] and len(passes) < 60  # all k share the first pass
+    got = KM.with_many_clusters(df, ["a", "b"], ks).orderBy("id").toPandas()
+    for k in ks:
+        labels = got[f"cluster_k{k}"].to_numpy()
+        assert list(dict.fromkeys(labels)) == list(range(k))  # numbered by least id, none empty
+        means = np.array([x[labels == j].mean(0) for j in range(k)])
+        apart = ((x[:, None] - means[None]) ** 2).sum(-1)
+        assert (apart.argmin(1) == labels).all()
+        assert apart.min(1).sum() == pytest.approx(costs[k])
+    assert sorted(costs.values(), reverse=True) == [costs[k] for k in ks]
+
+
+def test_many_k_of_few_and_no_points(spark):
+    df = spark.createDataFrame([(str(i), float(i % 3)) for i in range(9)], "id string, a double")
+    got = KM.with_many_clusters(df, ["a"], [2, 5]).toPandas()
+    assert got.cluster_k2.nunique() == 2 and got.cluster_k5.nunique() == 3
+    assert KM.with_many_clusters(df.limit(0), ["a"], [2, 5]).collect() == []
+
+
 def test_standard_scale_example(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 3.0)], "id string, v double")
     got = [r.v_z for r in FE.standard_scale(df, ["v"]).orderBy("id").collect()]
