@@ -236,7 +236,7 @@ def fit_many(points: DataFrame, cols: list[str], ks: list[int], seed: int = 42)
             lowest[k], stalled[k] = min(lowest[k], cost), 0 if cost < lowest[k] else stalled[k] + 1
             empty = np.setdiff1d(np.arange(len(centres[k])), rows["cluster"])
             if not len(empty) and (rows["moved"].sum() == 0 or stalled[k] > MAX_STALLED):
-                fitted[k] = centres.pop(k), cost
+                fitted[k] = centres.pop(k), float(cost)
                 continue
             means = centres[k].copy()
             means[rows["cluster"]] = rows[[f"s{i}" for i in range(len(cols))]].to_numpy() / rows["n"].to_numpy()[:, None]

@@ -91,10 +91,14 @@ def pending_zips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_zips_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area ledger with every fully fetched area marked complete; written to the output folder."""
-    parsed = S.parse_search_responses(_responses(spark, data_dir))
-    return write_output(L.mark_zips_complete(read_table(spark, data_dir, "zip_ledger"), parsed,
-                                             S.search_page_plan(parsed)), "zip-ledger")
+    """The area ledger with every fully fetched area marked complete.
+
+    The ledger is written last: an area must not count as complete before its listings are saved.
+    """
+    store = f"{output_dir(spark)}/zip-ledger-{new_run_id()}"
+    ledger = read_table(spark, data_dir, "zip_ledger")
+    run_listing_ingest(spark, cast_listing_types(spark, data_dir), _responses(spark, data_dir), ledger, store)
+    return spark.read.schema(ledger.schema).parquet(finished_runs(spark, store, "ledger")[-1])
 
 
 # -------------------------------------------------------------- listing ingest
@@ -148,7 +152,7 @@ def resume_listing_ingest(spark: SparkSession, data_dir: str, store_dir: str | N
     Returns one row per run: month, n_responses, n_listings, n_added, n_complete.
     """
     store = store_dir or f"{output_dir(spark)}/monthly-ingest-{new_run_id()}"
-    month = F.trunc("fetched_at", "month")
+    month = F.trunc(F.expr("date_from_unix_date(int(floor(unix_micros(fetched_at) / 86400000000)))"), "month")  # in UTC
     responses = _responses(spark, data_dir).where(F.col("fetched_at").isNotNull())
     parsed = materialize(S.parse_search_responses(responses).withColumn("month", month), "parsed-responses")
     months = parsed.groupBy("month").agg(F.count(F.lit(1)).alias("n")).orderBy("month").collect()

@@ -4,6 +4,7 @@ ingest and review cleaning."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tastemap.operators import worklist as W
 from tastemap.plans.listings import one_listing_per_id
 from tastemap.session import materialize, new_run_id, output_dir, write_output
 from tastemap.sources import pages as P
-from tastemap.sources.tables import finished_runs, read_parquet, read_table, table_path
+from tastemap.sources.tables import finished_runs, folders, read_parquet, read_table, table_path
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +135,34 @@ def ingest_reviews(spark: SparkSession, data_dir: str, store_dir: str | None = N
                              [table_path(data_dir, "review_errors")], store)
 
 
+def ingest_saved_pages(spark: SparkSession, data_dir: str, pages_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Review ingest from saved page files, one run for each month folder of ``pages_dir``.
+
+    ``pages_dir`` holds a folder yyyy-mm for every calendar month (UTC) with the files fetched in
+    it (see ``page_files_scan``).  Every run takes the businesses still pending, judged by the
+    reviews and failures saved before it: at first those of the folder's tables, then also those
+    of earlier runs in ``store_dir``.  Without ``store_dir`` they are saved beside the pages, so
+    that a later call continues there.  Returns one row per run: month, attempted, succeeded,
+    empty, failed, remaining (businesses pending after it) and n_reviews (saved so far).
+    """
+    store = store_dir or pages_dir.rstrip("/") + "-ingest"
+    listings = one_listing_per_id(spark, data_dir)
+    stored = {kind: table_path(data_dir, name) for kind, name in
+              (("reviews", "stored_reviews"), ("errors", "review_errors"))}
+    saved = lambda kind, schema: _existing(spark, [stored[kind], *finished_runs(spark, store, kind)], schema)
+    report = []
+    for folder in folders(spark, pages_dir):
+        month = date.fromisoformat(folder.rstrip("/").rsplit("/", 1)[1] + "-01")
+        run_review_ingest(spark, listings, P.page_files_scan(spark, folder), [stored["reviews"]], [stored["errors"]], store)
+        used = spark.read.parquet(finished_runs(spark, store, "runs")[-1])
+        counts = used.agg(F.count(F.lit(1)), *[F.count_if(F.col("status") == s) for s in ("ok", "empty", "failed")]).first()
+        reviews = saved("reviews", schemas.STORED_REVIEWS)
+        pending = W.pending_businesses(listings, reviews, saved("errors", schemas.REVIEW_ERRORS))
+        report.append((month, *counts, pending.count(), reviews.count()))
+    return spark.createDataFrame(report, "month date, attempted bigint, succeeded bigint, empty bigint, failed bigint, "
+                                         "remaining bigint, n_reviews bigint")
+
+
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of a review-ingest run over the folder's tables: attempted,
     succeeded, empty, failed and remaining businesses."""

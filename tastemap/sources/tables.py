@@ -66,6 +66,13 @@ def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
      .csv(path))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders inside ``path``, by name; none if it doesn't exist."""
+    parent = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = parent.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().toString() for s in fs.listStatus(parent) if s.isDirectory()) if fs.exists(parent) else []
+
+
 def finished_runs(spark: SparkSession, store_dir: str, kind: str) -> list[str]:
     """Folders of the completely written runs of one kind, oldest first."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{store_dir}/{kind}")
