@@ -174,6 +174,24 @@ def test_many_densities_share_one_forest(spark):
         assert dict(zip(mine.id, mine.is_core)) == cores
 
 
+@pytest.mark.parametrize("speakers", [1, 8])
+def test_crowds_are_linked_like_all_their_places(spark, monkeypatch, speakers):
+    monkeypatch.setattr(DN, "SPEAKERS", speakers)
+    rng = np.random.default_rng(21)
+    x = np.vstack([rng.uniform(0, 1, (150, 2)), rng.uniform(0, 1, (60, 2)) + [1.7, 0], rng.uniform(0, 1, (60, 2)) + [0, 3],
+                   rng.uniform(-1, 5, (50, 2))])
+    ids = [f"q{i:03d}" for i in rng.permutation(len(x))]
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in zip(ids, x)], "id string, a double, b double")
+    settings = [(0.6, 4), (0.6, 9), (0.8, 9), (1.2, 4), (2.2, 9)]
+    assert DN.crowded_places(DN.places_of(df, ["a", "b"]), ["a", "b"], 0.6, 9, crowd=10).count() > 100
+    got = DN.dbscan_many(df, ["a", "b"], settings, max_block=40, crowd=10).toPandas()
+    for g, (radius, density) in enumerate(settings):
+        mine = got[got.g == g]
+        clusters, cores = _brute_dbscan(x, ids, radius, density)
+        assert dict(zip(mine.id, mine.cluster)) == clusters
+        assert dict(zip(mine.id, mine.is_core)) == cores
+
+
 def test_components_by_level_match_each_level_alone(spark):
     rng = np.random.default_rng(4)
     edges = [(int(g), f"n{a:02d}", f"n{b:02d}", int(t)) for g, a, b, t in
