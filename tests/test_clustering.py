@@ -97,6 +97,16 @@ def test_knn_curve_example(spark):
     assert [r.rank for r in rows] == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("k", [1, 5, 30])
+def test_neighbour_distances_match_brute_force(spark, k):
+    rng = np.random.default_rng(15)
+    x = np.vstack([rng.normal(0, 0.01, (150, 2)), rng.uniform(-5, 5, (60, 2)), rng.integers(0, 3, (90, 2))]).astype(float)
+    df = spark.createDataFrame([(f"n{i:03d}", float(a), float(b)) for i, (a, b) in enumerate(x)], "id string, a double, b double")
+    want = np.sort(np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1)), axis=1)[:, k - 1]
+    got = DN.kth_neighbour_distance(df, ["a", "b"], k, max_block=20).orderBy("id").toPandas()
+    assert got.k_dist.tolist() == pytest.approx(want.tolist())
+
+
 def test_components_match_brute_force(spark):
     rng = np.random.default_rng(3)
     edges = [(0, f"n{a:03d}", f"n{b:03d}") for a, b in rng.integers(0, 80, size=(70, 2))]
