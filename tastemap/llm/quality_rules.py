@@ -79,24 +79,34 @@ def _shares(docs: DataFrame) -> DataFrame:
         _usual=F.transform("_list", lambda w: (F.size("_common") - F.size(F.array_remove("_common", w))) / n_words))
 
 
+def _repeated(docs: DataFrame, places: Column, seed: int) -> DataFrame:
+    """Set _places to those of ``places`` whose three-word windows have equal hashes under ``seed``.
+
+    Each window is one number: its hash, with the lowest bits replaced by its place.
+    Sorted, equal windows are neighbours.
+    """
+    code = lambda at, i: F.get("_codes", at.cast("int") + i)
+    docs = with_values(docs, _windows=F.sort_array(F.transform(
+        places, lambda at: F.xxhash64(F.lit(seed), code(at, 0), code(at, 1), code(at, 2))
+        .bitwiseAND(F.col("_mask")).bitwiseOR(at.cast("long"))))).drop("_places")
+    same = lambda a, b: F.coalesce(a.bitwiseXOR(b).bitwiseAND(F.col("_mask")) == 0, F.lit(False))
+    again = F.filter("_windows", lambda w, i: same(w, F.get("_windows", i + 1)) | same(w, F.get("_windows", i - 1)))
+    return with_values(docs, _places=F.transform(again, lambda w: w.bitwiseAND(-F.col("_mask") - 1))).drop("_windows")
+
+
 def _counts(docs: DataFrame) -> DataFrame:
     """Add n_dup_lines and n_repeat_words to documents with shares.
 
-    Each three-word window is one number: its hash, with the lowest bits replaced
-    by its position.  Sorted, equal windows are neighbours.  At least 44 bits of
-    hash are left for a text of a million words, 54 for one of a thousand.
+    The hashes of windows leave room for their places, so the longer a text, the shorter
+    they are: 44 bits for a million words.  Windows that repeat are therefore compared
+    once more by a second, independent hash.
     """
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     docs = with_values(docs, _codes=F.transform("_words", lambda w: F.xxhash64(w)), _lines=lines,
                        _mask=F.expr("-shiftleft(1L, length(bin(n_words)))"))
-    window = lambda c, i: F.xxhash64(c, F.get("_codes", i + 1), F.get("_codes", i + 2)).bitwiseAND(
-        F.col("_mask")).bitwiseOR(i.cast("long"))
-    docs = with_values(docs, _windows=F.sort_array(F.slice(
-        F.transform("_codes", window), 1, F.greatest(F.size("_codes") - 2, F.lit(0)))))
-    same = lambda a, b: F.coalesce(a.bitwiseXOR(b).bitwiseAND(F.col("_mask")) == 0, F.lit(False))
-    again = F.filter("_windows", lambda w, i: same(w, F.get("_windows", i + 1)) | same(w, F.get("_windows", i - 1)))
-    docs = with_values(docs, _at=F.sort_array(F.transform(
-        again, lambda w: w.bitwiseAND(-F.col("_mask") - 1))))
+    starts = F.slice(F.transform("_codes", lambda _, i: i), 1, F.greatest(F.size("_codes") - 2, F.lit(0)))
+    docs = _repeated(_repeated(docs, starts, 1), F.col("_places"), 2)
+    docs = with_values(docs, _at=F.sort_array("_places"))
     return with_values(
         docs, n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         n_repeat_words=F.aggregate(
