@@ -22,13 +22,16 @@ from tastemap.operators import features as FE
 from tastemap.operators import listings as L
 from tastemap.operators import scoring as SC
 from tastemap.plans.sentiment import score_review_table
-from tastemap.schemas import LISTING_COLUMNS
 from tastemap.sources import pages as P
 from tastemap.sources import search as S
 
 
+#: Enough files to keep a cluster busy, few enough for a batch to be repeated soon after a failure.
+FILES_PER_BATCH = 256
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream over one table of the folder, with its declared schema.
 
     The table is one file, or a folder to which files are added.  The path is given
@@ -51,17 +54,22 @@ def _epochs(spark: SparkSession, path: str) -> list[str]:
 
 
 def _read_all_epochs(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of all complete epochs, with the number of each in ``epoch``."""
     parts = _epochs(spark, path)
     if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*parts)
+    return spark.read.schema(schema).option("basePath", path).parquet(*parts)
 
 
-def _read_last_epoch(spark: SparkSession, path: str, schema) -> DataFrame:
-    parts = _epochs(spark, path)
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(parts[-1])
+def _write_changes(aggregate: DataFrame, path: str, checkpoint: str) -> None:
+    """Run a streaming aggregate over what has arrived.  Each epoch's folder gets only the
+    groups that changed in it, so what is written grows with the input, not with the state."""
+    def batch(df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
+    query = (aggregate.writeStream.outputMode("update").foreachBatch(batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 # ------------------------------------------------------------- review pages
@@ -83,12 +91,12 @@ def extract_reviews_stream(pages: DataFrame, out_dir: str) -> "object":
 def run_extract_reviews(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     query = extract_reviews_stream(table_stream(spark, data_dir, "review_pages"), out_dir)
     query.awaitTermination()
-    return _read_all_epochs(spark, f"{out_dir}/reviews", schemas.EXTRACTED_REVIEWS)
+    return _read_all_epochs(spark, f"{out_dir}/reviews", schemas.EXTRACTED_REVIEWS).drop("epoch")
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """The side output of :func:`run_extract_reviews`: failed pages with reasons."""
-    return _read_all_epochs(spark, f"{out_dir}/quarantine", "page_id bigint, id string, reason string")
+    return _read_all_epochs(spark, f"{out_dir}/quarantine", "page_id bigint, id string, reason string").drop("epoch")
 
 
 # ------------------------------------------------------------------ scoring
@@ -115,22 +123,14 @@ def run_business_sentiment(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Keep each business's mean signed sentiment up to date.
 
     A streaming aggregate whose state lives in the checkpoint, so a restart
-    resumes the running sums without counting any row twice.  Each epoch
-    writes the complete current table to its own folder; the latest one is
-    the answer.
+    resumes the running sums without counting any row twice.  Each epoch writes
+    the businesses with new reviews; the latest row of each business is the answer.
     """
     signed = FE.signed_sentiment(table_stream(spark, data_dir, "scored_reviews"))
-    agg = (signed.where(F.col("scores_final").isNotNull()).groupBy("id")
-           .agg(F.avg("scores_final").alias("nlp_avg_score"), F.count("scores_final").alias("n_scored")))
-
-    def batch(df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/state/epoch={epoch}")
-
-    query = (agg.writeStream.outputMode("complete").foreachBatch(batch)
-             .option("checkpointLocation", f"{out_dir}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return _read_last_epoch(spark, f"{out_dir}/state", "id string, nlp_avg_score double, n_scored bigint")
+    _write_changes(FE.business_sentiment(signed), f"{out_dir}/state", f"{out_dir}/_checkpoint")
+    changes = _read_all_epochs(spark, f"{out_dir}/state", "id string, nlp_avg_score double, n_scored bigint, epoch bigint")
+    latest = changes.groupBy("id").agg(F.max_by(F.struct("nlp_avg_score", "n_scored"), "epoch").alias("latest"))
+    return latest.select("id", "latest.*")
 
 
 # ---------------------------------------------------------- listing dedup
@@ -139,27 +139,20 @@ def run_listing_dedup(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     """Flatten and deduplicate search responses as they arrive.
 
     The deduplication is a streaming aggregate over the 21 content columns
-    keeping the least provenance.  A second query appends each response's
+    keeping the least provenance; of the listings that each epoch writes, the
+    least provenance counts again.  A second query appends each response's
     usability facts, from which the retry list is derived
     (:func:`listing_retry_list`).
     """
     stream = table_stream(spark, data_dir, "search_responses")
     flat = S.flatten_listings(stream)
-    dedup = L.dedup_listings(flat)
-
-    def batch(df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/listings/epoch={epoch}")
-
-    q1 = (dedup.writeStream.outputMode("complete").foreachBatch(batch)
-          .option("checkpointLocation", f"{out_dir}/_checkpoint_listings")
-          .trigger(availableNow=True).start())
-    q1.awaitTermination()
+    _write_changes(L.dedup_listings(flat), f"{out_dir}/listings", f"{out_dir}/_checkpoint_listings")
     facts = S.response_reasons(table_stream(spark, data_dir, "search_responses"))
     q2 = (facts.writeStream.format("parquet").option("path", f"{out_dir}/responses")
           .option("checkpointLocation", f"{out_dir}/_checkpoint_responses")
           .trigger(availableNow=True).start())
     q2.awaitTermination()
-    return _read_last_epoch(spark, f"{out_dir}/listings", schemas.LISTING).select(*LISTING_COLUMNS)
+    return L.dedup_listings(_read_all_epochs(spark, f"{out_dir}/listings", schemas.LISTING))
 
 
 def listing_retry_list(spark: SparkSession, out_dir: str) -> DataFrame:
