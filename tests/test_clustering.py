@@ -202,6 +202,11 @@ def test_crowds_are_linked_like_all_their_places(spark, monkeypatch, speakers):
         assert dict(zip(mine.id, mine.is_core)) == cores
 
 
+def test_components_of_a_path_whose_middle_has_two_smaller_ends(spark):
+    path = spark.createDataFrame([(0, 1, 3), (0, 3, 2), (0, 2, 4), (0, 4, 0)], "g int, u int, v int")
+    assert sorted((r.node, r.component) for r in CC.connected_components(path).collect()) == [(n, 0) for n in range(5)]
+
+
 def test_components_by_level_match_each_level_alone(spark):
     rng = np.random.default_rng(4)
     edges = [(int(g), f"n{a:02d}", f"n{b:02d}", int(t)) for g, a, b, t in
