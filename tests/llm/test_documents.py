@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastemap.llm import quality_classifier, substrings
+from tastemap.llm import near_duplicates, quality_classifier, substrings
 from tastemap.llm.contamination import contaminated_documents
 from tastemap.llm.licenses import license_labels
 from tastemap.llm.mixing import mix_sources, source_targets
@@ -22,6 +22,7 @@ from tastemap.llm.quality_rules import judge_quality, keep_good
 from tastemap.llm.substrings import remove_repeated_spans
 from tastemap.llm.toxicity import score_toxicity, train_toxicity
 from tastemap.llm.url_reputation import host_and_path, host_reputation, judge_urls
+from tastemap.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, key int"
 
@@ -260,3 +261,14 @@ def test_quality_classifier_learns_beside_many_null_texts(spark, data_root, monk
 def test_paths_without_a_scheme(spark):
     host, path = host_and_path(F.lit("x\n://H/p\nq?r"))
     assert tuple(spark.range(1).select(host, path).first()) == ("h", "/p\nq")
+
+
+def test_each_near_copy_is_compared_in_one_task(spark, monkeypatch):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*words[:i * 9], "changed", *words[i * 9 + 1:]])) for i in range(1, 9)]
+    written = {}
+    monkeypatch.setattr(near_duplicates, "materialize",
+                        lambda df, name: written.setdefault(name, materialize(df, name)))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, 1) for i, _ in rows}
+    assert written["tasks"].count() == len(rows)
