@@ -49,6 +49,30 @@ def test_silhouette_matches_brute_force(spark):
     assert got == pytest.approx(_brute_silhouette(x, lab), abs=1e-9)
 
 
+def test_silhouettes_of_many_labelings_leave_a_task_as_totals(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 2))
+    labs = np.column_stack([rng.integers(-1, k, 300) for k in (1, 4, 90)])  # noise, and clusters of one point
+    df = spark.createDataFrame([(f"p{i:03d}", *map(float, p), *map(int, lab)) for i, (p, lab) in enumerate(zip(x, labs))],
+                               "id string, a double, b double, l0 int, l1 int, l2 int")
+    sent, score_blocks = spark.sparkContext.accumulator(0), SI._score_blocks
+
+    def counted(*args):
+        run = score_blocks(*args)
+
+        def rows(batches):
+            for batch in run(batches):
+                sent.add(batch.num_rows)
+                yield batch
+        return rows
+
+    monkeypatch.setattr(SI, "_score_blocks", counted)
+    monkeypatch.setattr(SI, "PACKED", 70)
+    got = SI.silhouette_by_group(df, ["a", "b"], ["l0", "l1", "l2"], max_block=100).orderBy("g").collect()
+    assert [r.silhouette for r in got] == pytest.approx([_brute_silhouette(x, labs[:, g]) for g in range(3)], abs=1e-9)
+    assert 0 < sent.value < 300  # not one row for each point
+
+
 def test_ward_four_points(spark):
     merges = WD.ward_linkage(_points(spark, [0, 1, 10, 12]), ["x"]).orderBy("node").collect()
     assert [(m.node, m.left, m.right, m.size) for m in merges] == [(4, 0, 1, 2), (5, 2, 3, 2), (6, 4, 5, 4)]
