@@ -160,9 +160,13 @@ STARTING_POINTS, STARTS = 4096, 8
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest centre of each row, ties to the lowest index, and its squared distance."""
-    d = sum((x[:, j, None] - centres[None, :, j]) ** 2 for j in range(x.shape[1]))
-    found = d.argmin(axis=1)
-    return found, d[np.arange(len(x)), found]
+    columns = np.ascontiguousarray(x.T)
+    found, least = np.zeros(len(x), np.int64), np.full(len(x), np.inf)
+    for i, centre in enumerate(centres):  # whole columns at once; a row's few distances would be slow to search
+        d = sum((column - at) ** 2 for column, at in zip(columns, centre))
+        found[d < least] = i
+        np.minimum(least, d, out=least)
+    return found, least
 
 
 def _start(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
@@ -170,9 +174,9 @@ def _start(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     sample while its cost falls; the best of STARTS tries."""
     best, least = None, math.inf
     for _ in range(STARTS):
-        centres = sample[rng.integers(len(sample))][None]
+        centres, away = sample[rng.integers(len(sample))][None], np.inf
         while len(centres) < k:
-            away = _nearest(sample, centres)[1]
+            away = np.minimum(away, _nearest(sample, centres[-1:])[1])
             centres = np.vstack([centres, sample[rng.choice(len(sample), p=away / away.sum())]])
         cost = math.inf
         while True:
@@ -196,16 +200,17 @@ def _pass_over(points: DataFrame, cols: list[str], centres: dict[int, np.ndarray
 
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = batch[cols].to_numpy(float)
+            x, rows = batch[cols].to_numpy(float), []
             for k, own in centres.items():
                 found, away = _nearest(x, own)
                 moved = found != _nearest(x, before[k])[0] if k in before else np.ones(len(x), bool)
                 for cluster in np.unique(found):
                     mine = np.flatnonzero(found == cluster)
                     far = mine[away[mine].argmax()]
-                    yield pd.DataFrame([[k, cluster, len(mine), moved[mine].sum(), away[mine].sum(), away[far],
-                                         x[far].tolist(), *x[mine].sum(axis=0)]],
-                                       columns=["k", "cluster", "n", "moved", "cost", "far", "at", *sums])
+                    rows.append([k, cluster, len(mine), moved[mine].sum(), away[mine].sum(), away[far],
+                                 x[far].tolist(), *x[mine].sum(axis=0)])
+            if rows:
+                yield pd.DataFrame(rows, columns=["k", "cluster", "n", "moved", "cost", "far", "at", *sums])
 
     schema = "k int, cluster int, n long, moved long, cost double, far double, at array<double>, "
     return (points.select(*cols).mapInPandas(part, schema + ", ".join(f"{c} double" for c in sums))

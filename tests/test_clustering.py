@@ -1,4 +1,7 @@
+from unittest.mock import MagicMock
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -280,6 +283,24 @@ def test_many_k_converge_in_shared_passes(spark, monkeypatch):
     assert sorted(costs.values(), reverse=True) == [costs[k] for k in ks]
 
 
+def test_a_pass_for_many_k_sends_one_table_a_batch(monkeypatch):
+    class Points:  # runs the function over two batches in place of Spark
+        select = lambda self, *cols: self
+        groupBy = agg = lambda self, *cols: self
+
+        def mapInPandas(self, part, schema):
+            self.tables = list(part(iter([pd.DataFrame({"a": [0.0, 1.0, 9.0]}), pd.DataFrame({"a": [8.0, 2.0]})])))
+            return self
+
+        def toPandas(self):
+            return self.tables
+
+    monkeypatch.setattr(KM, "F", MagicMock())
+    tables = KM._pass_over(Points(), ["a"], {2: np.array([[0.0], [9.0]]), 1: np.array([[4.0]])}, {})
+    assert [len(t) for t in tables] == [3, 3]
+    assert pd.concat(tables).groupby(["k", "cluster"]).n.sum().to_dict() == {(1, 0): 5, (2, 0): 3, (2, 1): 2}
+
+
 def test_many_k_of_few_and_no_points(spark):
     df = spark.createDataFrame([(str(i), float(i % 3)) for i in range(9)], "id string, a double")
     got = KM.with_many_clusters(df, ["a"], [2, 5]).toPandas()
