@@ -272,3 +272,22 @@ def test_each_near_copy_is_compared_in_one_task(spark, monkeypatch):
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.component_id) for r in found} == {(i, 1) for i, _ in rows}
     assert written["tasks"].count() == len(rows)
+
+
+def test_texts_around_a_common_phrase_are_not_compared(spark, monkeypatch):
+    """Many texts that share a phrase hang together, but only near copies travel to be compared."""
+    word = iter(range(10**6))
+    new = lambda k: " ".join(f"n{next(word)}" for _ in range(k))
+    phrases, base = [new(5) for _ in range(6)], new(60)
+    texts = [f"{phrase} {new(2)}" for phrase in phrases for _ in range(100)] + [f"{base} {new(1)}" for _ in range(50)]
+    written = {}
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40)
+    monkeypatch.setattr(near_duplicates, "FREQUENT", 0)
+    monkeypatch.setattr(near_duplicates, "materialize",
+                        lambda df, name: written.setdefault(name, materialize(df, name)))
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: min(i, 600) for i in range(650)}
+    assert written["large-areas"].count() > 1
+    in_large_areas = written["tasks"].where("task rlike '^[pc]'")
+    assert {r.set_id for r in in_large_areas.collect()} == {
+        r.set_id for r in written["members"].where("doc_id >= 600").collect()}
