@@ -234,6 +234,16 @@ def test_components_of_a_path_whose_middle_has_two_smaller_ends(spark):
     assert sorted((r.node, r.component) for r in CC.connected_components(path).collect()) == [(n, 0) for n in range(5)]
 
 
+def test_components_of_small_graphs_need_no_rounds(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    edges = [(int(g), int(a), int(b)) for g, a, b in zip(rng.integers(0, 3, 150), *rng.integers(0, 90, (2, 150)))]
+    df = spark.createDataFrame(edges + [(3, i, i + 1) for i in range(40)], "g int, u long, v long")
+    by_rounds = sorted(CC.connected_components(df, few_edges=0).collect())
+    monkeypatch.delattr(CC, "_large_star")
+    assert sorted(CC.connected_components(df).collect()) == by_rounds
+    assert CC.connected_components(df.where("u = v")).collect() == []
+
+
 def test_components_by_level_match_each_level_alone(spark):
     rng = np.random.default_rng(4)
     edges = [(int(g), f"n{a:02d}", f"n{b:02d}", int(t)) for g, a, b, t in
