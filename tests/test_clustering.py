@@ -229,6 +229,19 @@ def test_crowds_are_linked_like_all_their_places(spark, monkeypatch, speakers):
         assert dict(zip(mine.id, mine.is_core)) == cores
 
 
+def test_crowds_that_only_two_places_link(spark):
+    xs = [i / 1000 for i in range(40)] + [0.42, 0.86] + [1.2 + i / 1000 for i in range(40)]
+    df = spark.createDataFrame([(f"p{i:02d}", x, 0.1) for i, x in enumerate(xs)] + [("z", 900.0, -900.0)], "id string, a double, b double")
+    got = {r.id: r.cluster for r in DN.dbscan(df, ["a", "b"], 0.6, 5, max_block=40).collect()}
+    assert got == {f"p{i:02d}": 0 for i in range(82)} | {"z": -1}
+
+
+def test_far_points_do_not_leave_all_others_in_one_region(spark):
+    df = spark.range(1000).selectExpr("cast(id as string) id", "if(id < 5, 1e6, id / 100) a")
+    left, _ = grid_pair_blocks(df, ["a"], 0.1, max_block=100)
+    assert left.selectExpr("split(_pair, ':')[0] region").distinct().count() >= 8
+
+
 def test_components_of_a_path_whose_middle_has_two_smaller_ends(spark):
     path = spark.createDataFrame([(0, 1, 3), (0, 3, 2), (0, 2, 4), (0, 4, 0)], "g int, u int, v int")
     assert sorted((r.node, r.component) for r in CC.connected_components(path).collect()) == [(n, 0) for n in range(5)]
